@@ -42,3 +42,36 @@ def global_position(df: DataFrame, order_cols: Sequence[str], name: str = "posit
     return (sorted_rows.join(offsets.select("_pid", *group, "_first", "_offset"), ["_pid", *group])
             .withColumn(name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint"))
             .drop("_pid", "_idx", "_first", "_offset", "_n"))
+
+
+def previous_in_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                      carry: dict[str, str]) -> DataFrame:
+    """Add, for every row, columns of the preceding row of its group.
+
+    ``carry`` maps source columns to output names; they are null for the
+    first row of a group.  The sort key (group + order) must be unique.
+    Rows are range-partitioned on the full key, so a group holding a large
+    share of all rows is spread over many tasks.  Inside a task the
+    previous row comes from a window over (partition, group) slices, and
+    the first row of each slice takes the last row of the nearest earlier
+    slice of its group (a small table of slice ends).
+    """
+    keys = list(group_cols) + list(order_cols)
+    group = list(group_cols)
+    sorted_rows = materialize(df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
+    inside = Window.partitionBy("_pid", *group).orderBy(*order_cols)
+    lagged = sorted_rows
+    for src, out in carry.items():
+        lagged = lagged.withColumn(out, F.lag(src).over(inside))
+    lagged = lagged.withColumn("_first", F.row_number().over(inside) == 1)
+    ends = (sorted_rows.groupBy("_pid", *group)
+            .agg(F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                                *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
+                 .alias("_last")))
+    before = Window.partitionBy(*group).orderBy("_pid")
+    ends = ends.withColumn("_prev", F.lag("_last").over(before)).select("_pid", *group, "_prev")
+    out = lagged.join(ends, ["_pid", *group], "left")
+    for i, name in enumerate(carry.values()):
+        out = out.withColumn(name, F.when(F.col("_first"), F.col("_prev")[f"_c{i}"])
+                             .otherwise(F.col(name)))
+    return out.drop("_pid", "_first", "_prev")

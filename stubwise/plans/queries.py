@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stubwise.operators import catalogs, libraries, syntax
+from stubwise.operators import (attempts, catalogs, edits, graph, imports, libraries, planning,
+                                runs, syntax)
 from stubwise.plans.workspace import workspace
 from stubwise.sources import corpus
 
@@ -129,3 +130,195 @@ def stub_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stub_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stub catalog as a numbered report with names joined by ', '."""
     return catalogs.stub_report(workspace(spark, tables_dir).scanned.stub_catalog)
+
+
+# ---------------------------------------------------------------- imports and edges
+
+def module_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dotted module name of every Python file of the snapshot."""
+    return workspace(spark, tables_dir).scanned.modules
+
+
+def module_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Module names held by two or more files, and the one edges resolve to."""
+    return imports.module_name_collisions(workspace(spark, tables_dir).scanned.modules)
+
+
+def extract_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct absolute module names each stub-scan file imports."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.extract_imports(c.nodes, c.parsed_sources)
+
+
+def extract_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct bare names each stub-scan file calls or takes attributes of."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.extract_references(c.nodes, c.parsed_sources)
+
+
+def dependency_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imports and references of each stub-scan file."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.dependency_names(c.nodes, c.parsed_sources)
+
+
+def dependency_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File-to-file dependency edges among the stub files."""
+    return workspace(spark, tables_dir).scanned.stub_edges
+
+
+def dependency_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stub file with its sorted dependencies before cycles are cut."""
+    return workspace(spark, tables_dir).scanned.stub_dependency_sets
+
+
+def source_dependency_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dependency edges among all parsed stub-scan files (the whole module graph)."""
+    return workspace(spark, tables_dir).scanned.source_edges
+
+
+def external_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository, imported top-level packages that are not its own modules."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.external_imports(imports.extract_imports(c.nodes, c.parsed_sources), c.modules)
+
+
+def package_popularity_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate count of distinct importing files per outside package."""
+    c = workspace(spark, tables_dir).scanned
+    files = imports.external_import_files(imports.extract_imports(c.nodes, c.parsed_sources),
+                                          c.modules)
+    return imports.package_popularity_approx(files)
+
+
+def tests_for_stub_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stub file, the test files that name its module."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.tests_for_stub_files(c.nodes, c.stub_files, c.parsed_tests)
+
+
+# ---------------------------------------------------------------- graph
+
+def dependency_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stub files on a dependency cycle, labelled by their component."""
+    c = workspace(spark, tables_dir).scanned
+    return graph.dependency_cycles(c.stub_files, c.stub_edges)
+
+
+def break_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stub-file edge, flagged removed when its source file is cut."""
+    return workspace(spark, tables_dir).scanned.broken_edges
+
+
+def topological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level and position of every stub file, dependencies first."""
+    return workspace(spark, tables_dir).scanned.order
+
+
+def transitive_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct and transitive dependents of every parsed source file."""
+    c = workspace(spark, tables_dir).scanned
+    return graph.transitive_dependents(c.parsed_sources, c.source_edges)
+
+
+def import_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most depended-upon files of each repository."""
+    return graph.import_hotspots(transitive_dependents(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- work plan
+
+def work_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stub function per ordered file, with owner and dependencies."""
+    return workspace(spark, tables_dir).scanned.work_items
+
+
+def work_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One numbered work batch per stub file, with its request text."""
+    return workspace(spark, tables_dir).scanned.work_batches
+
+
+def plan_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and level: stub files and functions workable in parallel."""
+    return planning.plan_waves(workspace(spark, tables_dir).scanned.work_batches)
+
+
+# ---------------------------------------------------------------- test runs
+
+def summarize_test_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: the last summary-looking output line and the verdict."""
+    return runs.summarize_test_runs(workspace(spark, tables_dir).test_logs)
+
+
+def test_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts and seconds from each run's summary line."""
+    return runs.test_run_counts(summarize_test_runs(spark, tables_dir))
+
+
+def latest_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of the most recent run of every single test."""
+    return runs.latest_test_results(workspace(spark, tables_dir).test_logs)
+
+
+def flaky_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tests that both passed and failed across their runs."""
+    return runs.flaky_tests(workspace(spark, tables_dir).test_logs)
+
+
+def suite_pass_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily pass rate of whole-suite runs per test directory."""
+    return runs.suite_pass_rate_daily(workspace(spark, tables_dir).test_logs)
+
+
+def suite_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed suite runs right after a passing run of the same directory."""
+    return runs.suite_regressions(workspace(spark, tables_dir).test_logs)
+
+
+def unmatched_test_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose directory is not a library of the scanned corpus."""
+    ws = workspace(spark, tables_dir)
+    return runs.unmatched_test_runs(ws.test_logs, ws.scanned.libraries, ws.snapshot)
+
+
+def run_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 suite run time per test directory."""
+    return runs.run_duration_quantiles(workspace(spark, tables_dir).test_logs)
+
+
+# ---------------------------------------------------------------- code-writing attempts
+
+def implementation_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target file: attempts and whether one succeeded."""
+    return attempts.implementation_outcomes(workspace(spark, tables_dir).attempts)
+
+
+def attempt_success_by_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per library directory: first-try, second-try and failed targets."""
+    ws = workspace(spark, tables_dir)
+    return attempts.attempt_success_by_library(attempts.implementation_outcomes(ws.attempts),
+                                               ws.attempts)
+
+
+def plan_execution_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot's work plan joined to the attempt outcomes."""
+    ws = workspace(spark, tables_dir)
+    return attempts.plan_execution_status(ws.scanned.work_batches,
+                                          attempts.implementation_outcomes(ws.attempts))
+
+
+# ---------------------------------------------------------------- edits and rescans
+
+def edit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files with distinct edits stamped with the same edit time."""
+    return edits.edit_conflicts(workspace(spark, tables_dir).edits)
+
+
+def edit_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository: how late edits reach the table."""
+    return edits.edit_arrival_lag(workspace(spark, tables_dir).edits)
+
+
+def rescan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files scanned more than once and whether their bytes changed."""
+    return edits.rescan_changes(workspace(spark, tables_dir).entries)

@@ -13,8 +13,9 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stubwise.operators import catalogs, libraries, syntax
+from stubwise.operators import catalogs, graph, imports, libraries, planning, syntax
 from stubwise.session import materialize
 from stubwise.sources import corpus, tables
 
@@ -69,6 +70,56 @@ class CorpusState:
     def test_catalog(self) -> DataFrame:
         return catalogs.test_catalog(self.nodes, self.test_files)
 
+    @cached_property
+    def modules(self) -> DataFrame:
+        return imports.module_names(self.tree)
+
+    @cached_property
+    def parsed_sources(self) -> DataFrame:
+        """Distinct (repo, path) of stub-scan files that decode and parse."""
+        return self.source_files.select("repo", "path").distinct() \
+            .join(self.parsed, ["repo", "path"], "left_semi")
+
+    @cached_property
+    def parsed_tests(self) -> DataFrame:
+        """Distinct (repo, path) of test files that decode and parse."""
+        return self.test_files.select("repo", "path").distinct() \
+            .join(self.parsed, ["repo", "path"], "left_semi")
+
+    @cached_property
+    def stub_files(self) -> DataFrame:
+        """The graph's vertices: distinct (repo, path) with a stub catalog row."""
+        return (self.source_files.select("repo", "path").distinct()
+                .join(self.stubs.select("repo", "path").distinct(), ["repo", "path"], "left_semi"))
+
+    @cached_property
+    def stub_edges(self) -> DataFrame:
+        return materialize(imports.dependency_edges(self.nodes, self.stub_files))
+
+    @cached_property
+    def stub_dependency_sets(self) -> DataFrame:
+        return imports.dependency_sets(self.stub_files, self.stub_edges)
+
+    @cached_property
+    def broken_edges(self) -> DataFrame:
+        return materialize(graph.break_cycles(self.stub_files, self.stub_edges))
+
+    @cached_property
+    def order(self) -> DataFrame:
+        return materialize(graph.topological_order(self.stub_files, self.broken_edges))
+
+    @cached_property
+    def work_items(self) -> DataFrame:
+        return planning.work_items(self.order, self.stubs, self.owners, self.stub_dependency_sets)
+
+    @cached_property
+    def work_batches(self) -> DataFrame:
+        return planning.work_batches(self.work_items, self.order)
+
+    @cached_property
+    def source_edges(self) -> DataFrame:
+        return materialize(imports.dependency_edges(self.nodes, self.parsed_sources))
+
 
 class Workspace:
     """Input tables of a folder plus the scanned and the current corpus."""
@@ -96,6 +147,18 @@ class Workspace:
     def current_tree(self) -> DataFrame:
         return corpus.corpus_apply_edits(self.entries, self.edits)
 
+    @cached_property
+    def attempts(self) -> DataFrame:
+        return self.table("attempt_logs")
+
+    @cached_property
+    def test_logs(self) -> DataFrame:
+        return self.table("test_logs")
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        return self.table("import_rules")
+
     @cached_property
     def scanned(self) -> CorpusState:
         return CorpusState(self.snapshot)
