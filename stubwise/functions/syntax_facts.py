@@ -63,6 +63,12 @@ def parse_status_of(text: str) -> tuple[str, ast.AST | None]:
         return "syntax_error", None
 
 
+def status_facts(text: str) -> list[tuple]:
+    """Only the Module row: whether the text parses."""
+    status, _ = parse_status_of(text)
+    return [(0, None, None, "Module", None, None, None, None, [], status)]
+
+
 def facts(text: str) -> list[tuple]:
     """Syntax fact rows of one source text (see the module docstring)."""
     status, tree = parse_status_of(text)

@@ -8,7 +8,7 @@ first restricts the facts to the distinct files of its selection with a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,20 +126,23 @@ def test_identifiers(catalog: DataFrame) -> DataFrame:
 
 
 def stub_functions(nodes: DataFrame, source_files: DataFrame | None = None,
-                   ignored: Iterable[str] = IGNORED_STUB_NAMES) -> DataFrame:
+                   ignored: Iterable[str] = IGNORED_STUB_NAMES,
+                   keys: Sequence[str] = ("repo", "path")) -> DataFrame:
     """Distinct names of synchronous functions whose body directly raises
     a call to ``NotImplementedError`` (bare or as an attribute).
 
-    With ``source_files`` None every parsed file counts.
+    With ``source_files`` None every parsed file counts.  ``keys`` name the
+    columns identifying one parsed text (default repo, path).
     """
+    keys = list(keys)
     facts = nodes if source_files is None else _facts_of(nodes, source_files)
     defs = (facts.filter((F.col("kind") == "FunctionDef") & ~F.col("name").isin(list(ignored)))
-            .select("repo", "path", "node_id", F.col("name").alias("function")))
+            .select(*keys, "node_id", F.col("name").alias("function")))
     raises = (facts.filter((F.col("kind") == "Raise") & (F.col("field") == "body")
                            & (F.col("name") == "NotImplementedError"))
-              .select("repo", "path", F.col("parent_id").alias("node_id")))
-    return (defs.join(raises, ["repo", "path", "node_id"], "left_semi")
-            .select("repo", "path", "function").distinct())
+              .select(*keys, F.col("parent_id").alias("node_id")))
+    return (defs.join(raises, [*keys, "node_id"], "left_semi")
+            .select(*keys, "function").distinct())
 
 
 def stub_catalog(stubs: DataFrame, source_files: DataFrame) -> DataFrame:

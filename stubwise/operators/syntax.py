@@ -12,9 +12,7 @@ from pyspark.sql import types as T
 import stubwise
 from stubwise.functions import syntax_facts
 
-SYNTAX_SCHEMA = T.StructType([
-    T.StructField("repo", T.StringType()),
-    T.StructField("path", T.StringType()),
+FACT_FIELDS = [
     T.StructField("node_id", T.IntegerType()),
     T.StructField("parent_id", T.IntegerType()),
     T.StructField("field", T.StringType()),
@@ -25,59 +23,74 @@ SYNTAX_SCHEMA = T.StructType([
     T.StructField("lineno", T.IntegerType()),
     T.StructField("def_ids", T.ArrayType(T.IntegerType())),
     T.StructField("parse_status", T.StringType()),
-])
+]
+SYNTAX_SCHEMA = T.StructType([T.StructField("repo", T.StringType()),
+                              T.StructField("path", T.StringType())] + FACT_FIELDS)
 
-_ARROW_SCHEMA = pa.schema([
-    ("repo", pa.string()), ("path", pa.string()), ("node_id", pa.int32()),
-    ("parent_id", pa.int32()), ("field", pa.string()), ("kind", pa.string()),
-    ("name", pa.string()), ("qualifier", pa.string()), ("level", pa.int32()),
-    ("lineno", pa.int32()), ("def_ids", pa.list_(pa.int32())), ("parse_status", pa.string()),
-])
+_FACT_ARROW = [
+    ("node_id", pa.int32()), ("parent_id", pa.int32()), ("field", pa.string()),
+    ("kind", pa.string()), ("name", pa.string()), ("qualifier", pa.string()),
+    ("level", pa.int32()), ("lineno", pa.int32()), ("def_ids", pa.list_(pa.int32())),
+    ("parse_status", pa.string()),
+]
 
 # Output batches are cut at this many rows, because one large file can
 # produce many thousands of fact rows.
 OUTPUT_BATCH_ROWS = 16384
 
 
-def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cols: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
-
-    def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array(cols[n], type=_ARROW_SCHEMA.field(n).type) for n in _ARROW_SCHEMA.names],
-            schema=_ARROW_SCHEMA)
-        for values in cols.values():
-            values.clear()
-        return batch
-
-    for batch in batches:
-        repos = batch.column("repo").to_pylist()
-        paths = batch.column("path").to_pylist()
-        texts = batch.column("text").to_pylist()
-        for repo, path, text in zip(repos, paths, texts):
-            for row in syntax_facts.facts(text):
-                cols["repo"].append(repo)
-                cols["path"].append(path)
-                for name, value in zip(syntax_facts.COLUMNS, row):
-                    cols[name].append(value)
-            if len(cols["repo"]) >= OUTPUT_BATCH_ROWS:
-                yield flush()
-    if cols["repo"]:
-        yield flush()
-
-
-def parse_syntax_nodes(decoded: DataFrame) -> DataFrame:
+def _flattener(key_schema: pa.Schema, status_only: bool = False):
+    """mapInArrow function: key columns + text in, key columns + facts out."""
+    out_schema = pa.schema(list(key_schema) + _FACT_ARROW)
+    keys = key_schema.names
+    facts_of = syntax_facts.status_facts if status_only else syntax_facts.facts
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cols: dict[str, list] = {name: [] for name in out_schema.names}
+
+        def flush() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(cols[n], type=out_schema.field(n).type) for n in out_schema.names],
+                schema=out_schema)
+            for values in cols.values():
+                values.clear()
+            return batch
+
+        for batch in batches:
+            key_values = [batch.column(k).to_pylist() for k in keys]
+            texts = batch.column("text").to_pylist()
+            for i, text in enumerate(texts):
+                for row in facts_of(text):
+                    for k, values in zip(keys, key_values):
+                        cols[k].append(values[i])
+                    for name, value in zip(syntax_facts.COLUMNS, row):
+                        cols[name].append(value)
+                if len(cols["node_id"]) >= OUTPUT_BATCH_ROWS:
+                    yield flush()
+        if cols["node_id"]:
+            yield flush()
+
+    return flatten
+
+
+def parse_syntax_nodes(decoded: DataFrame, keys: tuple[str, ...] = ("repo", "path"),
+                       status_only: bool = False) -> DataFrame:
     """Parse every decodable text once into the corpus-wide syntax fact table.
 
     Input: ``decode_sources`` rows (repo, path, text, read_status).  Only rows
     with read_status 'ok' are parsed.  Filters and column pruning are applied
     before the Python stage, since Catalyst cannot push them through it.
-    Output columns: see :data:`SYNTAX_SCHEMA` and
+    ``keys`` are passed through to every output row (default repo, path);
+    with ``status_only`` only the Module row (the parse status) is produced.
+    Output columns: the keys, then the facts described in
     :mod:`stubwise.functions.syntax_facts`.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
     _ship_package()
-    texts = decoded.filter(F.col("read_status") == "ok").select("repo", "path", "text")
-    return texts.mapInArrow(_flatten_batches, SYNTAX_SCHEMA)
+    texts = decoded.filter(F.col("read_status") == "ok").select(*keys, "text")
+    key_struct = T.StructType([texts.schema[k] for k in keys])
+    out = T.StructType(list(key_struct.fields) + FACT_FIELDS)
+    return texts.mapInArrow(_flattener(to_arrow_schema(key_struct), status_only), out)
 
 
 def _ship_package() -> None:

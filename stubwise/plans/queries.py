@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stubwise.operators import (attempts, catalogs, edits, graph, imports, libraries, planning,
-                                runs, syntax)
+from stubwise.operators import (attempts, catalogs, edits, graph, history, imports, libraries,
+                                planning, rewrite, runs, syntax)
+from stubwise.plans import current
 from stubwise.plans.workspace import workspace
 from stubwise.sources import corpus
 
@@ -322,3 +323,75 @@ def edit_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rescan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files scanned more than once and whether their bytes changed."""
     return edits.rescan_changes(workspace(spark, tables_dir).entries)
+
+
+# ---------------------------------------------------------------- import rewrite
+
+def flag_circular_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stub-scan file and rule: whether its from-imports match the rule."""
+    ws = workspace(spark, tables_dir)
+    return rewrite.flag_circular_imports(ws.scanned.nodes, ws.scanned.source_files, ws.rules)
+
+
+def symbol_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and rule: the functions that mention the rule's symbol."""
+    ws = workspace(spark, tables_dir)
+    c = ws.scanned
+    return rewrite.symbol_users(c.nodes, c.parsed_sources, ws.rules)
+
+
+def localize_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each flagged (file, rule): the text with the import moved into its users."""
+    ws = workspace(spark, tables_dir)
+    c = ws.scanned
+    flags = rewrite.flag_circular_imports(c.nodes, c.source_files, ws.rules)
+    return rewrite.localize_imports(flags, c.decoded, ws.rules)
+
+
+# ---------------------------------------------------------------- current-tree jobs
+
+def stub_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered stub report of the current tree (scans plus edits)."""
+    return current.stub_discovery(workspace(spark, tables_dir))
+
+
+def test_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test catalog of the current tree."""
+    return current.test_discovery(workspace(spark, tables_dir))
+
+
+def import_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every applying rule's rewrite chained on each flagged stub file of the current tree."""
+    return current.import_localization(workspace(spark, tables_dir)).select(
+        "repo", "path", "rules", "text", "status")
+
+
+def implementation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole planning run over the current tree: one numbered batch per stub file."""
+    return current.Plan(workspace(spark, tables_dir)).batches
+
+
+def suite_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per library of the current tree: latest suite run, summary and verdict."""
+    return current.suite_evaluation(workspace(spark, tables_dir))
+
+
+def library_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per library of the current tree: work left and latest suite verdict."""
+    return current.library_progress(workspace(spark, tables_dir))
+
+
+def stub_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scanned stub function: pending, implemented, unparsed or removed."""
+    return current.stub_status(workspace(spark, tables_dir))
+
+
+def attempt_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code-writing attempt: stub functions its edits removed and added."""
+    ws = workspace(spark, tables_dir)
+    return history.attempt_effects(current.edit_changes(ws), ws.attempts)
+
+
+def stub_changes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and UTC day: applied edits and stub functions removed and added."""
+    return history.stub_changes_daily(current.edit_changes(workspace(spark, tables_dir)))
