@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubwise.operators.ordering import global_position
-from stubwise.session import materialize
+from stubwise.session import LoopState, materialize
 
 DEFAULT_MAX_ITERATIONS = 10_000
 
@@ -38,99 +38,85 @@ def _edges(edges: DataFrame) -> DataFrame:
     return edges.select("repo", "path", "dep_path").distinct()
 
 
-def _is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()
+def _restrict(e: DataFrame, v: DataFrame) -> DataFrame:
+    """Edges whose both ends are in ``v``."""
+    return (e.join(v, ["repo", "path"], "left_semi")
+            .join(v.withColumnRenamed("path", "dep_path"), ["repo", "dep_path"], "left_semi"))
 
 
-def _trim(v: DataFrame, e: DataFrame, max_iterations: int):
-    """Drop vertices with no incoming or no outgoing edge until none is left.
-
-    Returns (kept vertices, kept edges, trimmed vertices).
-    """
-    trimmed = []
-    for _ in range(max_iterations):
-        has_out = e.select("repo", "path").distinct()
-        has_in = e.select("repo", F.col("dep_path").alias("path")).distinct()
-        keep = materialize(v.join(has_out, ["repo", "path"], "left_semi")
-                           .join(has_in, ["repo", "path"], "left_semi"))
-        gone = v.join(keep, ["repo", "path"], "left_anti")
-        if _is_empty(gone):
-            return v, e, trimmed
-        trimmed.append(gone)
-        v = keep
-        e = materialize(e.join(v, ["repo", "path"], "left_semi")
-                        .join(v.withColumnRenamed("path", "dep_path"), ["repo", "dep_path"], "left_semi"))
-    raise IterationLimitExceeded("trimming did not converge")
-
-
-def _forward_labels(v: DataFrame, e: DataFrame, max_iterations: int) -> DataFrame:
-    """Each vertex labelled with the smallest vertex that reaches it (or itself)."""
-    label = materialize(v.select("repo", "path", F.col("path").alias("label")))
+def _two_way_labels(v: DataFrame, e: DataFrame, loop: LoopState, max_iterations: int) -> DataFrame:
+    """Smallest vertex reaching each vertex (fwd) and reached from it (bwd),
+    the vertex itself included; both grown in the same rounds."""
+    lab = v.select("repo", "path", F.col("path").alias("fwd"), F.col("path").alias("bwd"))
     for _ in range(max_iterations):
-        pushed = (e.join(label, ["repo", "path"])
-                  .select("repo", F.col("dep_path").alias("path"), F.col("label").alias("cand")))
-        best = pushed.groupBy("repo", "path").agg(F.min("cand").alias("cand"))
-        nxt = (label.join(best, ["repo", "path"], "left")
+        pushed_f = (e.join(lab.select("repo", "path", "fwd"), ["repo", "path"])
+                    .select("repo", F.col("dep_path").alias("path"), F.col("fwd").alias("cf"),
+                            F.lit(None).cast("string").alias("cb")))
+        pushed_b = (e.join(lab.select("repo", F.col("path").alias("dep_path"), "bwd"), ["repo", "dep_path"])
+                    .select("repo", "path", F.lit(None).cast("string").alias("cf"),
+                            F.col("bwd").alias("cb")))
+        best = (pushed_f.unionByName(pushed_b).groupBy("repo", "path")
+                .agg(F.min("cf").alias("cf"), F.min("cb").alias("cb")))
+        nxt = (lab.join(best, ["repo", "path"], "left")
                .select("repo", "path",
-                       F.least("label", F.coalesce("cand", "label")).alias("label"),
-                       (F.coalesce(F.col("cand") < F.col("label"), F.lit(False))).alias("changed")))
-        nxt = materialize(nxt)
-        if _is_empty(nxt.filter("changed")):
-            return nxt.drop("changed")
-        label = nxt.drop("changed")
+                       F.least("fwd", F.coalesce("cf", "fwd")).alias("fwd"),
+                       F.least("bwd", F.coalesce("cb", "bwd")).alias("bwd"),
+                       (F.coalesce(F.col("cf") < F.col("fwd"), F.lit(False))
+                        | F.coalesce(F.col("cb") < F.col("bwd"), F.lit(False))).alias("changed")))
+        lab = loop.keep(nxt)
+        if lab.filter("changed").isEmpty():
+            return lab.drop("changed")
     raise IterationLimitExceeded("label propagation did not converge")
 
 
-def _backward_components(label: DataFrame, e: DataFrame, max_iterations: int) -> DataFrame:
-    """For each label, the vertices of its label that reach the label's vertex."""
-    same = (e.join(label.withColumnRenamed("label", "l1"), ["repo", "path"])
-            .join(label.select("repo", F.col("path").alias("dep_path"), F.col("label").alias("l2")),
-                  ["repo", "dep_path"])
-            .filter(F.col("l1") == F.col("l2"))
-            .select("repo", "path", "dep_path", F.col("l1").alias("label")))
-    same = materialize(same)
-    reach = materialize(label.filter(F.col("path") == F.col("label")))
-    for _ in range(max_iterations):
-        new = (same.join(reach.select("repo", F.col("path").alias("dep_path"), "label"),
-                         ["repo", "dep_path", "label"])
-               .select("repo", "path", "label")
-               .join(reach, ["repo", "path"], "left_anti").distinct())
-        new = materialize(new)
-        if _is_empty(new):
-            return reach
-        reach = materialize(reach.unionByName(new))
-    raise IterationLimitExceeded("backward search did not converge")
-
-
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
                                   max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
-    """Label every vertex with the smallest path of its component.
+    """Label every vertex with the smallest path of its strongly connected component.
+
+    Each round trims vertices without an incoming or an outgoing edge (they
+    are components of their own), then grows for every vertex the smallest
+    vertex that reaches it and the smallest vertex it reaches.  Where the
+    two agree, that vertex lies on both sides, so it is in the same
+    component and is the component's smallest member: those vertices are
+    resolved and removed, and the rest is searched again.  The smallest
+    remaining vertex is always resolved, so every round makes progress.
 
     Output: repo, path, component, size, cyclic (size >= 2, or a self-edge).
     """
-    v = materialize(_vertices(vertices))
-    e = materialize(_edges(edges))
+    loop = LoopState()
+    e0 = materialize(_edges(edges))
+    v = _vertices(vertices)
+    e = e0
     done = []
     for _ in range(max_iterations):
-        v, e, trimmed = _trim(v, e, max_iterations)
-        done.extend(t.select("repo", "path", F.col("path").alias("component")) for t in trimmed)
-        if _is_empty(v):
+        has_out = e.select("repo", "path").distinct()
+        has_in = e.select("repo", F.col("dep_path").alias("path")).distinct()
+        marked = loop.keep(v.join(has_out.withColumn("o", F.lit(True)), ["repo", "path"], "left")
+                           .join(has_in.withColumn("i", F.lit(True)), ["repo", "path"], "left")
+                           .select("repo", "path", (F.col("o").isNotNull() & F.col("i").isNotNull())
+                                   .alias("core")))
+        done.append(marked.filter(~F.col("core"))
+                    .select("repo", "path", F.col("path").alias("component")))
+        core = marked.filter("core").select("repo", "path")
+        if core.isEmpty():
             break
-        label = _forward_labels(v, e, max_iterations)
-        comp = _backward_components(label, e, max_iterations)
-        done.append(comp.select("repo", "path", F.col("label").alias("component")))
-        v = materialize(v.join(comp, ["repo", "path"], "left_anti"))
-        e = materialize(e.join(v, ["repo", "path"], "left_semi")
-                        .join(v.withColumnRenamed("path", "dep_path"), ["repo", "dep_path"], "left_semi"))
-        if _is_empty(v):
+        e = loop.keep(_restrict(e, core))
+        labels = _two_way_labels(core, e, loop, max_iterations)
+        done.append(labels.filter(F.col("fwd") == F.col("bwd")).select(
+            "repo", "path", F.col("fwd").alias("component")))
+        v = labels.filter(F.col("fwd") != F.col("bwd")).select("repo", "path")
+        if v.isEmpty():
             break
+        e = _restrict(e, v)
     else:
         raise IterationLimitExceeded("component search did not converge")
     labels = done[0]
     for d in done[1:]:
         labels = labels.unionByName(d)
+    labels = materialize(labels)
+    loop.release()
     sizes = labels.groupBy("repo", "component").agg(F.count(F.lit(1)).alias("size"))
-    selfish = (_edges(edges).filter(F.col("path") == F.col("dep_path"))
+    selfish = (e0.filter(F.col("path") == F.col("dep_path"))
                .select("repo", "path", F.lit(True).alias("self_edge")))
     return (labels.join(sizes, ["repo", "component"]).join(selfish, ["repo", "path"], "left")
             .select("repo", "path", "component", "size",
@@ -156,7 +142,7 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
     comps = materialize(dependency_cycles(vertices, e, max_iterations))
     cuts = []
     for _ in range(max_iterations):
-        if _is_empty(comps):
+        if comps.isEmpty():
             break
         cut = comps.filter(F.col("path") == F.col("component")).select("repo", "path")
         cuts.append(cut)
@@ -196,21 +182,17 @@ def dependency_levels(vertices: DataFrame, kept_edges: DataFrame,
     """
     v = _vertices(vertices)
     e = materialize(_edges(kept_edges))
-    level = materialize(v.withColumn("level", F.lit(0)))
-    frontier = level
+    loop = LoopState()
+    level = loop.keep(v.withColumn("level", F.lit(0)).withColumn("rose", F.lit(True)))
     for _ in range(max_iterations):
-        pushed = (e.join(frontier.select("repo", F.col("path").alias("dep_path"), "level"),
-                         ["repo", "dep_path"])
+        frontier = level.filter("rose").select("repo", F.col("path").alias("dep_path"), "level")
+        pushed = (e.join(frontier, ["repo", "dep_path"])
                   .groupBy("repo", "path").agg((F.max("level") + 1).alias("cand")))
-        joined = materialize(level.join(pushed, ["repo", "path"], "left")
-                             .select("repo", "path", "level", "cand"))
-        frontier = joined.filter(F.col("cand") > F.col("level")).select(
-            "repo", "path", F.col("cand").alias("level"))
-        if _is_empty(frontier):
-            return level
-        level = materialize(joined.select("repo", "path", F.greatest(
-            "level", F.coalesce("cand", "level")).alias("level")))
-        frontier = materialize(frontier)
+        level = loop.keep(level.join(pushed, ["repo", "path"], "left").select(
+            "repo", "path", F.greatest("level", F.coalesce("cand", "level")).alias("level"),
+            F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("rose")))
+        if level.filter("rose").count() == 0:
+            return materialize(level.drop("rose"))
     raise IterationLimitExceeded("levels did not converge; are the kept edges acyclic?")
 
 
@@ -244,18 +226,19 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame,
         .join(scc.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("dst")),
               ["repo", "dep_path"])
         .filter(F.col("src") != F.col("dst")).select("repo", "src", "dst").distinct())
-    # anc(c, a): component a reaches component c.
-    anc = materialize(cedges.select("repo", F.col("dst").alias("c"), F.col("src").alias("a")))
+    # anc(c, a): component a reaches component c.  Semi-naive growth: only
+    # the pairs found in the last round are extended.
+    loop = LoopState()
+    anc = loop.keep(cedges.select("repo", F.col("dst").alias("c"), F.col("src").alias("a")))
     delta = anc
+    nexts = cedges.select("repo", F.col("src").alias("c"), F.col("dst").alias("next"))
     for _ in range(max_iterations):
-        step = (delta.join(cedges.select("repo", F.col("src").alias("c"), F.col("dst").alias("next")),
-                           ["repo", "c"])
-                .select("repo", F.col("next").alias("c"), "a").distinct()
-                .join(anc, ["repo", "c", "a"], "left_anti"))
-        step = materialize(step)
-        if _is_empty(step):
+        step = loop.keep(delta.join(nexts, ["repo", "c"])
+                         .select("repo", F.col("next").alias("c"), "a").distinct()
+                         .join(anc, ["repo", "c", "a"], "left_anti"))
+        if step.count() == 0:
             break
-        anc = materialize(anc.unionByName(step))
+        anc = loop.keep(anc.unionByName(step))
         delta = step
     else:
         raise IterationLimitExceeded("ancestor closure did not converge")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stubwise.operators import (attempts, catalogs, edits, graph, history, imports, libraries,
                                 planning, rewrite, runs, syntax)
 from stubwise.plans import current
+from stubwise.session import checkpoint_dir
+from stubwise.streaming import streams
 from stubwise.plans.workspace import workspace
 from stubwise.sources import corpus
 
@@ -395,3 +397,55 @@ def attempt_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stub_changes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository and UTC day: applied edits and stub functions removed and added."""
     return history.stub_changes_daily(current.edit_changes(workspace(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one stream run, inside the shared checkpoint folder."""
+    import uuid
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("streaming queries need a shared checkpoint folder: set spark.checkpoint.dir")
+    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def test_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test logs summarized as they arrive, each run written exactly once."""
+    out = _stream_dir(spark, "test_summary")
+    _run(streams.run_test_summary_stream(spark, tables_dir, out))
+    return streams.test_summary_table(spark, out)
+
+
+def suite_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest whole-suite verdict per test directory, maintained as logs arrive."""
+    out = _stream_dir(spark, "suite_status")
+    _run(streams.run_suite_status_stream(spark, tables_dir, out))
+    return streams.suite_status_table(spark, out)
+
+
+def attempt_outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target file, code-writing outcomes maintained as attempt logs arrive."""
+    out = _stream_dir(spark, "attempt_outcome")
+    _run(streams.run_attempt_outcome_stream(spark, tables_dir, out))
+    return streams.attempt_outcome_table(spark, out)
+
+
+def stub_catalog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stub catalog kept current while file edits stream in."""
+    out = _stream_dir(spark, "stub_catalog")
+    _run(streams.run_stub_catalog_stream(spark, workspace(spark, tables_dir).snapshot, tables_dir, out))
+    return streams.stub_catalog_table(spark, out)
+
+
+def stub_changes_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stub removals and additions per repository, counted as edits stream in."""
+    out = _stream_dir(spark, "stub_changes")
+    _run(streams.run_stub_changes_stream(spark, workspace(spark, tables_dir).snapshot, tables_dir, out))
+    return streams.stub_changes_daily_table(spark, out)

@@ -54,8 +54,35 @@ def materialize(df: DataFrame) -> DataFrame:
     keep short plans.  Without one the rows are persisted to memory and disk;
     lost blocks are then recomputed from the lineage, which stays correct.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession) is not None:
+        # The checkpoint job re-reads the cached rows instead of recomputing.
+        out = persisted.checkpoint(eager=True)
+        persisted.unpersist()
+        return out
     persisted.count()
     return persisted
+
+
+class LoopState:
+    """State of an iterative job.  Every step is materialized (checkpointed
+    when a checkpoint folder is configured): loop states are referenced
+    several times per step, so an unmaterialized chain would grow the plan
+    exponentially, and a lost executor must not lose finished steps.
+    Superseded steps are released."""
+
+    def __init__(self, keep_last: int = 3):
+        self.keep_last = keep_last
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = materialize(df)
+        self._held.append(df)
+        if len(self._held) > self.keep_last:
+            self._held.pop(0).unpersist()
+        return df
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
