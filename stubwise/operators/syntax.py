@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import stubwise
 from stubwise.functions import syntax_facts
+from stubwise.session import ship_package
 
 FACT_FIELDS = [
     T.StructField("node_id", T.IntegerType()),
@@ -86,19 +86,13 @@ def parse_syntax_nodes(decoded: DataFrame, keys: tuple[str, ...] = ("repo", "pat
     :mod:`stubwise.functions.syntax_facts`.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
-    _ship_package()
+    ship_package()
     texts = decoded.filter(F.col("read_status") == "ok").select(*keys, "text")
     key_struct = T.StructType([texts.schema[k] for k in keys])
     out = T.StructType(list(key_struct.fields) + FACT_FIELDS)
     return texts.mapInArrow(_flattener(to_arrow_schema(key_struct), status_only), out)
 
 
-def _ship_package() -> None:
-    """Send this package's code with the task instead of requiring it to be
-    installed on every worker (it still may be, e.g. via ``--py-files``)."""
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(stubwise)
-
 
 def parse_status(nodes: DataFrame) -> DataFrame:
     """(repo, path, parse_status) from the Module row every parsed file gets."""

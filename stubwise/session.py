@@ -34,6 +34,14 @@ def build_session(master: str | None = None, app_name: str = "stubwise",
     return builder.getOrCreate()
 
 
+def ship_package() -> None:
+    """Send this package's code with Python tasks instead of requiring it to
+    be installed on every worker (it still may be, e.g. via ``--py-files``)."""
+    import stubwise
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(stubwise)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     current = spark.sparkContext.getCheckpointDir()
