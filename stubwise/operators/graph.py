@@ -63,9 +63,10 @@ def _two_way_labels(v: DataFrame, e: DataFrame, loop: LoopState, max_iterations:
                        F.least("bwd", F.coalesce("cb", "bwd")).alias("bwd"),
                        (F.coalesce(F.col("cf") < F.col("fwd"), F.lit(False))
                         | F.coalesce(F.col("cb") < F.col("bwd"), F.lit(False))).alias("changed")))
-        lab = loop.keep(nxt)
-        if lab.filter("changed").isEmpty():
-            return lab.drop("changed")
+        lab, seen = loop.keep(nxt, changed=F.count_if(F.col("changed")),
+                              unresolved=F.count_if(F.col("fwd") != F.col("bwd")))
+        if seen["changed"] == 0:
+            return lab.drop("changed"), seen["unresolved"]
     raise IterationLimitExceeded("label propagation did not converge")
 
 
@@ -91,22 +92,23 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     for _ in range(max_iterations):
         has_out = e.select("repo", "path").distinct()
         has_in = e.select("repo", F.col("dep_path").alias("path")).distinct()
-        marked = loop.keep(v.join(has_out.withColumn("o", F.lit(True)), ["repo", "path"], "left")
-                           .join(has_in.withColumn("i", F.lit(True)), ["repo", "path"], "left")
-                           .select("repo", "path", (F.col("o").isNotNull() & F.col("i").isNotNull())
-                                   .alias("core")))
+        marked, seen = loop.keep(
+            v.join(has_out.withColumn("o", F.lit(True)), ["repo", "path"], "left")
+            .join(has_in.withColumn("i", F.lit(True)), ["repo", "path"], "left")
+            .select("repo", "path", (F.col("o").isNotNull() & F.col("i").isNotNull()).alias("core")),
+            core=F.count_if(F.col("core")))
         done.append(marked.filter(~F.col("core"))
                     .select("repo", "path", F.col("path").alias("component")))
-        core = marked.filter("core").select("repo", "path")
-        if core.isEmpty():
+        if seen["core"] == 0:
             break
-        e = loop.keep(_restrict(e, core))
-        labels = _two_way_labels(core, e, loop, max_iterations)
+        core = marked.filter("core").select("repo", "path")
+        e = _restrict(e, core)
+        labels, unresolved = _two_way_labels(core, e, loop, max_iterations)
         done.append(labels.filter(F.col("fwd") == F.col("bwd")).select(
             "repo", "path", F.col("fwd").alias("component")))
-        v = labels.filter(F.col("fwd") != F.col("bwd")).select("repo", "path")
-        if v.isEmpty():
+        if unresolved == 0:
             break
+        v = labels.filter(F.col("fwd") != F.col("bwd")).select("repo", "path")
         e = _restrict(e, v)
     else:
         raise IterationLimitExceeded("component search did not converge")
@@ -131,7 +133,8 @@ def dependency_cycles(vertices: DataFrame, edges: DataFrame,
 
 
 def cut_files(vertices: DataFrame, edges: DataFrame,
-              max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
+              max_iterations: int = DEFAULT_MAX_ITERATIONS,
+              cycles: DataFrame | None = None) -> DataFrame:
     """Files whose dependencies are dropped so that the graph becomes acyclic.
 
     Round by round: cut the smallest file of every cyclic component, drop
@@ -139,10 +142,11 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
     components (edges between components can never close a cycle).
     """
     e = _edges(edges)
-    comps = materialize(dependency_cycles(vertices, e, max_iterations))
+    first = cycles if cycles is not None else dependency_cycles(vertices, e, max_iterations)
+    comps, seen = materialize(first, n=F.count(F.lit(1)))
     cuts = []
     for _ in range(max_iterations):
-        if comps.isEmpty():
+        if seen["n"] == 0:
             break
         cut = comps.filter(F.col("path") == F.col("component")).select("repo", "path")
         cuts.append(cut)
@@ -153,7 +157,8 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
                  .join(cut, ["repo", "path"], "left_anti")
                  .select("repo", "path", "dep_path"))
         inner = materialize(inner)
-        comps = materialize(dependency_cycles(comps.select("repo", "path"), inner, max_iterations))
+        comps, seen = materialize(dependency_cycles(comps.select("repo", "path"), inner, max_iterations),
+                                  n=F.count(F.lit(1)))
     else:
         raise IterationLimitExceeded("cycle cutting did not converge")
     if not cuts:
@@ -165,10 +170,15 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
 
 
 def break_cycles(vertices: DataFrame, edges: DataFrame,
-                 max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
-    """Every edge with ``removed`` true when its source file is cut."""
+                 max_iterations: int = DEFAULT_MAX_ITERATIONS,
+                 cycles: DataFrame | None = None) -> DataFrame:
+    """Every edge with ``removed`` true when its source file is cut.
+
+    ``cycles`` may pass this graph's :func:`dependency_cycles` when it is
+    already known, to skip recomputing it.
+    """
     e = _edges(edges)
-    cut = cut_files(vertices, e, max_iterations).withColumn("removed", F.lit(True))
+    cut = cut_files(vertices, e, max_iterations, cycles).withColumn("removed", F.lit(True))
     return (e.join(cut, ["repo", "path"], "left")
             .select("repo", "path", "dep_path", F.coalesce("removed", F.lit(False)).alias("removed")))
 
@@ -188,11 +198,12 @@ def dependency_levels(vertices: DataFrame, kept_edges: DataFrame,
         frontier = level.filter("rose").select("repo", F.col("path").alias("dep_path"), "level")
         pushed = (e.join(frontier, ["repo", "dep_path"])
                   .groupBy("repo", "path").agg((F.max("level") + 1).alias("cand")))
-        level = loop.keep(level.join(pushed, ["repo", "path"], "left").select(
+        level, seen = loop.keep(level.join(pushed, ["repo", "path"], "left").select(
             "repo", "path", F.greatest("level", F.coalesce("cand", "level")).alias("level"),
-            F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("rose")))
-        if level.filter("rose").count() == 0:
-            return materialize(level.drop("rose"))
+            F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("rose")),
+            rose=F.count_if(F.col("rose")))
+        if seen["rose"] == 0:
+            return level.drop("rose")
     raise IterationLimitExceeded("levels did not converge; are the kept edges acyclic?")
 
 
@@ -233,10 +244,11 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame,
     delta = anc
     nexts = cedges.select("repo", F.col("src").alias("c"), F.col("dst").alias("next"))
     for _ in range(max_iterations):
-        step = loop.keep(delta.join(nexts, ["repo", "c"])
-                         .select("repo", F.col("next").alias("c"), "a").distinct()
-                         .join(anc, ["repo", "c", "a"], "left_anti"))
-        if step.count() == 0:
+        step, seen = loop.keep(delta.join(nexts, ["repo", "c"])
+                               .select("repo", F.col("next").alias("c"), "a").distinct()
+                               .join(anc, ["repo", "c", "a"], "left_anti"),
+                               n=F.count(F.lit(1)))
+        if seen["n"] == 0:
             break
         anc = loop.keep(anc.unionByName(step))
         delta = step

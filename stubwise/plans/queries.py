@@ -204,8 +204,7 @@ def tests_for_stub_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dependency_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stub files on a dependency cycle, labelled by their component."""
-    c = workspace(spark, tables_dir).scanned
-    return graph.dependency_cycles(c.stub_files, c.stub_edges)
+    return workspace(spark, tables_dir).scanned.stub_cycles
 
 
 def break_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,10 +21,16 @@ from stubwise.sources import corpus, tables
 
 
 class CorpusState:
-    """Derived tables of one state of the corpus: a (repo, path, ...) tree."""
+    """Derived tables of one state of the corpus: a (repo, path, ...) tree.
 
-    def __init__(self, tree: DataFrame):
+    ``base`` is an earlier state whose parse can be reused: files whose
+    version is unchanged (``origin`` 'scan' in the tree) take their syntax
+    facts from it, and only edited files are parsed again.
+    """
+
+    def __init__(self, tree: DataFrame, base: CorpusState | None = None):
         self.tree = tree
+        self.base = base
 
     @cached_property
     def libraries(self) -> DataFrame:
@@ -52,7 +58,13 @@ class CorpusState:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        return materialize(syntax.parse_syntax_nodes(self.decoded))
+        if self.base is None or "origin" not in self.tree.columns:
+            return materialize(syntax.parse_syntax_nodes(self.decoded))
+        scanned = self.tree.filter(F.col("origin") == "scan").select("repo", "path")
+        edited = self.tree.filter(F.col("origin") == "edit").select("repo", "path")
+        kept = self.base.nodes.join(scanned, ["repo", "path"], "left_semi")
+        fresh = syntax.parse_syntax_nodes(self.decoded.join(edited, ["repo", "path"], "left_semi"))
+        return materialize(kept.unionByName(fresh))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -100,9 +112,14 @@ class CorpusState:
     def stub_dependency_sets(self) -> DataFrame:
         return imports.dependency_sets(self.stub_files, self.stub_edges)
 
+    @cached_property
+    def stub_cycles(self) -> DataFrame:
+        return materialize(graph.dependency_cycles(self.stub_files, self.stub_edges))
+
     @cached_property
     def broken_edges(self) -> DataFrame:
-        return materialize(graph.break_cycles(self.stub_files, self.stub_edges))
+        return materialize(graph.break_cycles(self.stub_files, self.stub_edges,
+                                              cycles=self.stub_cycles))
 
     @cached_property
     def order(self) -> DataFrame:
@@ -165,7 +182,7 @@ class Workspace:
 
     @cached_property
     def current(self) -> CorpusState:
-        return CorpusState(self.current_tree)
+        return CorpusState(self.current_tree, base=self.scanned)
 
 
 _LOCK = threading.Lock()

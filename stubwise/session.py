@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "stubwise",
@@ -54,22 +56,34 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **metrics: Column) -> DataFrame | tuple[DataFrame, dict]:
     """Cut the lineage of an intermediate result that is reused or iterated.
 
-    With a shared checkpoint folder configured the rows are written there
-    (``checkpoint``), so a lost executor cannot lose them and iterative loops
-    keep short plans.  Without one the rows are persisted to memory and disk;
-    lost blocks are then recomputed from the lineage, which stays correct.
+    With a shared checkpoint folder configured the rows are written there as
+    a Parquet table and read back, so a lost executor cannot lose them and
+    iterative loops keep short plans; one job does it.  Without one they
+    are persisted to memory and disk (lost blocks are then recomputed from
+    the lineage, which stays correct).
+
+    ``metrics`` (name -> aggregate column) are computed by the same job with
+    ``DataFrame.observe``; when given, ``(frame, values)`` is returned.
     """
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession) is not None:
-        # The checkpoint job re-reads the cached rows instead of recomputing.
-        out = persisted.checkpoint(eager=True)
-        persisted.unpersist()
+    spark = df.sparkSession
+    obs = None
+    if metrics:
+        obs = Observation()
+        df = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
+    root = checkpoint_dir(spark)
+    if root is not None:
+        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        out = spark.read.parquet(path)
+    else:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+    if obs is None:
         return out
-    persisted.count()
-    return persisted
+    return out, obs.get
 
 
 class LoopState:
@@ -83,12 +97,14 @@ class LoopState:
         self.keep_last = keep_last
         self._held: list[DataFrame] = []
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        df = materialize(df)
-        self._held.append(df)
+    def keep(self, df: DataFrame, **metrics: Column):
+        """Materialize a step; with ``metrics`` return (frame, values)."""
+        out = materialize(df, **metrics)
+        frame = out[0] if metrics else out
+        self._held.append(frame)
         if len(self._held) > self.keep_last:
             self._held.pop(0).unpersist()
-        return df
+        return out
 
     def release(self) -> None:
         for df in self._held:
