@@ -393,8 +393,9 @@ def attempt_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.attempt_effects(current.edit_changes(ws), ws.attempts)
 
 
-def stub_changes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per repository and UTC day: applied edits and stub functions removed and added."""
+def stub_changes_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and UTC day: applied edits and stub functions removed and
+    added, computed in one batch pass over the whole edit table."""
     return history.stub_changes_daily(current.edit_changes(workspace(spark, tables_dir)))
 
 
@@ -443,7 +444,7 @@ def stub_catalog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stub_catalog_table(spark, out)
 
 
-def stub_changes_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stub_changes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily stub removals and additions per repository, counted as edits stream in."""
     out = _stream_dir(spark, "stub_changes")
     _run(streams.run_stub_changes_stream(spark, workspace(spark, tables_dir).snapshot, tables_dir, out))
