@@ -44,43 +44,52 @@ def _restrict(e: DataFrame, v: DataFrame) -> DataFrame:
             .join(v.withColumnRenamed("path", "dep_path"), ["repo", "dep_path"], "left_semi"))
 
 
-def _two_way_labels(v: DataFrame, e: DataFrame, loop: LoopState, max_iterations: int) -> DataFrame:
-    """Smallest vertex reaching each vertex (fwd) and reached from it (bwd),
-    the vertex itself included; both grown in the same rounds."""
-    lab = v.select("repo", "path", F.col("path").alias("fwd"), F.col("path").alias("bwd"))
+def _propagate_min(lab: DataFrame, e: DataFrame, src: str, dst: str, col: str,
+                   loop: LoopState, max_iterations: int) -> DataFrame:
+    """Grow ``col`` (a vertex label) to the smallest value found along edges
+    from ``src`` to ``dst``, until no label changes."""
     for _ in range(max_iterations):
-        pushed_f = (e.join(lab.select("repo", "path", "fwd"), ["repo", "path"])
-                    .select("repo", F.col("dep_path").alias("path"), F.col("fwd").alias("cf"),
-                            F.lit(None).cast("string").alias("cb")))
-        pushed_b = (e.join(lab.select("repo", F.col("path").alias("dep_path"), "bwd"), ["repo", "dep_path"])
-                    .select("repo", "path", F.lit(None).cast("string").alias("cf"),
-                            F.col("bwd").alias("cb")))
-        best = (pushed_f.unionByName(pushed_b).groupBy("repo", "path")
-                .agg(F.min("cf").alias("cf"), F.min("cb").alias("cb")))
-        nxt = (lab.join(best, ["repo", "path"], "left")
-               .select("repo", "path",
-                       F.least("fwd", F.coalesce("cf", "fwd")).alias("fwd"),
-                       F.least("bwd", F.coalesce("cb", "bwd")).alias("bwd"),
-                       (F.coalesce(F.col("cf") < F.col("fwd"), F.lit(False))
-                        | F.coalesce(F.col("cb") < F.col("bwd"), F.lit(False))).alias("changed")))
-        lab, seen = loop.keep(nxt, changed=F.count_if(F.col("changed")),
-                              unresolved=F.count_if(F.col("fwd") != F.col("bwd")))
+        pushed = (e.join(lab.select("repo", F.col("path").alias(src), F.col(col).alias("cand")),
+                         ["repo", src])
+                  .groupBy("repo", F.col(dst).alias("path")).agg(F.min("cand").alias("cand")))
+        nxt = (lab.join(pushed, ["repo", "path"], "left")
+               .withColumn("changed", F.coalesce(F.col("cand") < F.col(col), F.lit(False)))
+               .withColumn(col, F.least(col, F.coalesce("cand", col))).drop("cand"))
+        lab, seen = loop.keep(nxt, changed=F.count_if(F.col("changed")))
+        lab = lab.drop("changed")
         if seen["changed"] == 0:
-            return lab.drop("changed"), seen["unresolved"]
+            return lab
     raise IterationLimitExceeded("label propagation did not converge")
 
 
+def _color_components(v: DataFrame, e: DataFrame, loop: LoopState, max_iterations: int):
+    """One coloring round: every vertex gets the smallest vertex reaching it
+    (its color); inside each color, the vertices that reach the color's own
+    vertex form that vertex's component.  Returns (labels, resolved count)."""
+    lab = v.select("repo", "path", F.col("path").alias("fwd"))
+    lab = _propagate_min(lab, e, "path", "dep_path", "fwd", loop, max_iterations)
+    inside = (e.join(lab.select("repo", "path", F.col("fwd").alias("f1")), ["repo", "path"])
+              .join(lab.select("repo", F.col("path").alias("dep_path"), F.col("fwd").alias("f2")),
+                    ["repo", "dep_path"])
+              .filter(F.col("f1") == F.col("f2")).select("repo", "path", "dep_path"))
+    inside = loop.keep(inside)
+    lab = lab.withColumn("bwd", F.col("path"))
+    lab = _propagate_min(lab, inside, "dep_path", "path", "bwd", loop, max_iterations)
+    return lab
+
+
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
                                   max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
     """Label every vertex with the smallest path of its strongly connected component.
 
     Each round trims vertices without an incoming or an outgoing edge (they
-    are components of their own), then grows for every vertex the smallest
-    vertex that reaches it and the smallest vertex it reaches.  Where the
-    two agree, that vertex lies on both sides, so it is in the same
-    component and is the component's smallest member: those vertices are
-    resolved and removed, and the rest is searched again.  The smallest
-    remaining vertex is always resolved, so every round makes progress.
+    are components of their own), then colors every vertex with the
+    smallest vertex that reaches it.  A color's own vertex is the smallest
+    of its component, and the component is exactly the vertices of that
+    color that reach it along edges inside the color: found by growing,
+    inside colors only, the smallest vertex each one reaches.  Resolved
+    components are removed and the rest is searched again; every color
+    resolves one component per round.
 
     Output: repo, path, component, size, cyclic (size >= 2, or a self-edge).
     """
@@ -103,11 +112,9 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
             break
         core = marked.filter("core").select("repo", "path")
         e = _restrict(e, core)
-        labels, unresolved = _two_way_labels(core, e, loop, max_iterations)
+        labels = _color_components(core, e, loop, max_iterations)
         done.append(labels.filter(F.col("fwd") == F.col("bwd")).select(
             "repo", "path", F.col("fwd").alias("component")))
-        if unresolved == 0:
-            break
         v = labels.filter(F.col("fwd") != F.col("bwd")).select("repo", "path")
         e = _restrict(e, v)
     else:
@@ -220,49 +227,41 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame,
                           max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
     """Direct and transitive dependents of every vertex, itself never counted.
 
-    Components are condensed first; ancestor sets are then grown over the
-    condensed acyclic graph (semi-naive: only new pairs are extended), and
-    a vertex's count is the summed size of its ancestor components plus the
-    other members of its own component.
+    The pairs (file, dependent) are grown semi-naively: each round extends
+    only the pairs found in the previous one by one edge and keeps those not
+    seen before, so cycles stop growing by themselves and the number of
+    rounds is the longest shortest path.  The work is proportional to the
+    number of reachable pairs, which the exact count needs.
     """
-    e = _edges(edges)
+    e = materialize(_edges(edges))
     v = _vertices(vertices)
     direct = (e.filter(F.col("path") != F.col("dep_path"))
               .groupBy("repo", F.col("dep_path").alias("path"))
               .agg(F.count(F.lit(1)).alias("direct_dependents")))
-    scc = materialize(strongly_connected_components(v, e, max_iterations))
-    comp_size = scc.select("repo", "component", "size").distinct()
-    cedges = materialize(
-        e.join(scc.select("repo", "path", F.col("component").alias("src")), ["repo", "path"])
-        .join(scc.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("dst")),
-              ["repo", "dep_path"])
-        .filter(F.col("src") != F.col("dst")).select("repo", "src", "dst").distinct())
-    # anc(c, a): component a reaches component c.  Semi-naive growth: only
-    # the pairs found in the last round are extended.
+    # reach(t, s): s reaches t through one or more edges.
     loop = LoopState()
-    anc = loop.keep(cedges.select("repo", F.col("dst").alias("c"), F.col("src").alias("a")))
-    delta = anc
-    nexts = cedges.select("repo", F.col("src").alias("c"), F.col("dst").alias("next"))
+    step = e.select("repo", F.col("dep_path").alias("t"), F.col("path").alias("s")).distinct()
+    reach, seen = loop.keep(step, n=F.count(F.lit(1)))
+    delta = reach
+    onward = e.select("repo", F.col("path").alias("t"), F.col("dep_path").alias("next"))
     for _ in range(max_iterations):
-        step, seen = loop.keep(delta.join(nexts, ["repo", "c"])
-                               .select("repo", F.col("next").alias("c"), "a").distinct()
-                               .join(anc, ["repo", "c", "a"], "left_anti"),
-                               n=F.count(F.lit(1)))
         if seen["n"] == 0:
             break
-        anc = loop.keep(anc.unionByName(step))
-        delta = step
+        step = (delta.join(onward, ["repo", "t"])
+                .select("repo", F.col("next").alias("t"), "s").distinct()
+                .join(reach, ["repo", "t", "s"], "left_anti"))
+        delta, seen = loop.keep(step, n=F.count(F.lit(1)))
+        if seen["n"] == 0:
+            break
+        reach = loop.keep(reach.unionByName(delta))
     else:
-        raise IterationLimitExceeded("ancestor closure did not converge")
-    reach = (anc.join(comp_size.withColumnRenamed("component", "a"), ["repo", "a"])
-             .groupBy("repo", F.col("c").alias("component"))
-             .agg(F.sum("size").alias("upstream")))
-    return (scc.join(reach, ["repo", "component"], "left")
-            .join(direct, ["repo", "path"], "left")
+        raise IterationLimitExceeded("reachability did not converge")
+    upstream = (reach.filter(F.col("s") != F.col("t"))
+                .groupBy("repo", F.col("t").alias("path")).agg(F.count(F.lit(1)).alias("all")))
+    return (v.join(direct, ["repo", "path"], "left").join(upstream, ["repo", "path"], "left")
             .select("repo", "path",
                     F.coalesce("direct_dependents", F.lit(0)).cast("bigint").alias("direct_dependents"),
-                    (F.coalesce("upstream", F.lit(0)) + F.col("size") - 1).cast("bigint")
-                    .alias("all_dependents")))
+                    F.coalesce("all", F.lit(0)).cast("bigint").alias("all_dependents")))
 
 
 def import_hotspots(dependents: DataFrame, top: int = 10) -> DataFrame:
