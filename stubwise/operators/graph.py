@@ -10,8 +10,8 @@ executor cannot lose finished rounds.
   propagate the smallest reachable label forward, then walk edges backward
   from each label's own vertex inside the label; what it reaches is one
   component.  Remove it and repeat.
-* Cycle cutting: cut the smallest file of every cyclic component (drop its
-  outgoing edges) and repeat on what is left of those components.
+* Cycle cutting: a file is cut when it is the smallest file of some cycle,
+  found by reachability through files not smaller than it.
 * Levels: longest path to a sink over the kept edges, grown one wave per round.
 """
 
@@ -144,36 +144,40 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
               cycles: DataFrame | None = None) -> DataFrame:
     """Files whose dependencies are dropped so that the graph becomes acyclic.
 
-    Round by round: cut the smallest file of every cyclic component, drop
-    its outgoing edges, and search again inside what is left of the cyclic
-    components (edges between components can never close a cycle).
+    Cutting the smallest file of every cyclic component and repeating on
+    what is left cuts exactly the files that are the smallest file of some
+    cycle: v is cut when v reaches itself through files not smaller than v.
+    Cycles lie inside components, so pairs (v, u) "u is reached from v
+    through files >= v" are grown semi-naively along the edges inside each
+    cyclic component; v is cut when (v, v) appears.
     """
     e = _edges(edges)
-    first = cycles if cycles is not None else dependency_cycles(vertices, e, max_iterations)
-    comps, seen = materialize(first, n=F.count(F.lit(1)))
-    cuts = []
+    comps = cycles if cycles is not None else dependency_cycles(vertices, e, max_iterations)
+    comps = comps.select("repo", "path", "component")
+    inner = materialize(
+        e.join(comps.withColumnRenamed("component", "c1"), ["repo", "path"])
+        .join(comps.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("c2")),
+              ["repo", "dep_path"])
+        .filter(F.col("c1") == F.col("c2")).select("repo", "path", "dep_path"))
+    loop = LoopState()
+    pairs, seen = loop.keep(inner.filter(F.col("dep_path") >= F.col("path"))
+                            .select("repo", F.col("path").alias("v"), F.col("dep_path").alias("u")),
+                            n=F.count(F.lit(1)))
+    delta = pairs
+    onward = inner.select("repo", F.col("path").alias("u"), F.col("dep_path").alias("w"))
     for _ in range(max_iterations):
         if seen["n"] == 0:
             break
-        cut = comps.filter(F.col("path") == F.col("component")).select("repo", "path")
-        cuts.append(cut)
-        inner = (e.join(comps.select("repo", "path", F.col("component").alias("c1")), ["repo", "path"])
-                 .join(comps.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("c2")),
-                       ["repo", "dep_path"])
-                 .filter(F.col("c1") == F.col("c2"))
-                 .join(cut, ["repo", "path"], "left_anti")
-                 .select("repo", "path", "dep_path"))
-        inner = materialize(inner)
-        comps, seen = materialize(dependency_cycles(comps.select("repo", "path"), inner, max_iterations),
-                                  n=F.count(F.lit(1)))
+        step = (delta.join(onward, ["repo", "u"]).filter(F.col("w") >= F.col("v"))
+                .select("repo", "v", F.col("w").alias("u")).distinct()
+                .join(pairs, ["repo", "v", "u"], "left_anti"))
+        delta, seen = loop.keep(step, n=F.count(F.lit(1)))
+        if seen["n"] == 0:
+            break
+        pairs = loop.keep(pairs.unionByName(delta))
     else:
         raise IterationLimitExceeded("cycle cutting did not converge")
-    if not cuts:
-        return e.sparkSession.createDataFrame([], "repo string, path string")
-    out = cuts[0]
-    for c in cuts[1:]:
-        out = out.unionByName(c)
-    return out.distinct()
+    return pairs.filter(F.col("v") == F.col("u")).select("repo", F.col("v").alias("path")).distinct()
 
 
 def break_cycles(vertices: DataFrame, edges: DataFrame,
