@@ -73,8 +73,11 @@ def _flattener(key_schema: pa.Schema, status_only: bool = False):
     return flatten
 
 
+PARSE_PARTITIONS_CONF = "stubwise.parse.partitions"
+
+
 def parse_syntax_nodes(decoded: DataFrame, keys: tuple[str, ...] = ("repo", "path"),
-                       status_only: bool = False) -> DataFrame:
+                       status_only: bool = False, partitions: int | None = None) -> DataFrame:
     """Parse every decodable text once into the corpus-wide syntax fact table.
 
     Input: ``decode_sources`` rows (repo, path, text, read_status).  Only rows
@@ -82,12 +85,20 @@ def parse_syntax_nodes(decoded: DataFrame, keys: tuple[str, ...] = ("repo", "pat
     before the Python stage, since Catalyst cannot push them through it.
     ``keys`` are passed through to every output row (default repo, path);
     with ``status_only`` only the Module row (the parse status) is produced.
+    Parsing is CPU-bound Python, so the number of parse tasks matters more
+    than for JVM stages: ``partitions`` (or the session setting
+    ``stubwise.parse.partitions``) hash-spreads the texts over that many
+    tasks first.  Unset, the input's own partitioning is kept, which on
+    large inputs already gives tasks of the advisory shuffle size.
     Output columns: the keys, then the facts described in
     :mod:`stubwise.functions.syntax_facts`.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     ship_package()
     texts = decoded.filter(F.col("read_status") == "ok").select(*keys, "text")
+    n = partitions or int(decoded.sparkSession.conf.get(PARSE_PARTITIONS_CONF, "0") or 0)
+    if n > 0:
+        texts = texts.repartition(n, *keys)
     key_struct = T.StructType([texts.schema[k] for k in keys])
     out = T.StructType(list(key_struct.fields) + FACT_FIELDS)
     return texts.mapInArrow(_flattener(to_arrow_schema(key_struct), status_only), out)

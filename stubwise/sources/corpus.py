@@ -5,7 +5,9 @@ Both the snapshot and the edit merge are a single aggregation on
 the greatest by (time, origin, id) is the current one.  Re-delivered rows
 are identical, so they cannot change a maximum, and the result does not
 depend on input order.  One shuffle, with map-side partial aggregation,
-and no join.
+and no join.  Each column is its own ``max_by`` aggregate, so a query that
+does not use a column (file bytes, for the structure-only queries) never
+reads or shuffles it: Catalyst prunes unused aggregates down to the scan.
 """
 
 from __future__ import annotations
@@ -24,12 +26,16 @@ def _read_status() -> F.Column:
             .when(F.col("content").isNull(), "unreadable").otherwise("ok"))
 
 
+def _latest(df: DataFrame, order: F.Column, cols: list[str]) -> DataFrame:
+    """Per (repo, path), each of ``cols`` taken from the row greatest by ``order``."""
+    return (df.withColumn("_order", order).groupBy("repo", "path")
+            .agg(*[F.max_by(c, "_order").alias(c) for c in cols]))
+
+
 def corpus_snapshot(entries: DataFrame) -> DataFrame:
     """One row per (repo, path): its latest scan (ties to the greater entry_id)."""
-    latest = (entries.groupBy("repo", "path")
-              .agg(F.max(F.struct("scanned_at", "entry_id", "is_dir", "content", "size_bytes",
-                                  "modified_at")).alias("v"))
-              .select("repo", "path", "v.*"))
+    latest = _latest(entries, F.struct("scanned_at", "entry_id"),
+                     ["scanned_at", "entry_id", "is_dir", "content", "size_bytes", "modified_at"])
     return latest.withColumn("read_status", _read_status()).select(*SNAPSHOT_COLUMNS)
 
 
@@ -63,10 +69,9 @@ def corpus_apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     Since a scan ranks below an edit of the same instant, this is exactly
     "the greatest version by (time, origin, id)".
     """
-    cur = (_versions(entries, edits).groupBy("repo", "path")
-           .agg(F.max(F.struct("ts", "origin_rank", "origin_id", "op", "is_dir", "content",
-                               "size_bytes", "modified_at")).alias("v"))
-           .select("repo", "path", "v.*"))
+    cur = _latest(_versions(entries, edits), F.struct("ts", "origin_rank", "origin_id"),
+                  ["ts", "origin_rank", "origin_id", "op", "is_dir", "content", "size_bytes",
+                   "modified_at"])
     return (cur.filter(F.col("op") != "delete")
             .select("repo", "path", "is_dir", "content", "size_bytes", "modified_at",
                     F.when(F.col("origin_rank") == 0, "scan").otherwise("edit").alias("origin"),
