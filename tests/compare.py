@@ -21,11 +21,24 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A float that equals floats within a relative 1e-9 (summation order varies)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
+
+    def __lt__(self, other):
+        return float(self) < float(other)
+
+
 def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else Approx(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
