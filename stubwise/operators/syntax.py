@@ -73,7 +73,7 @@ def _flattener(key_schema: pa.Schema, status_only: bool = False):
     return flatten
 
 
-PARSE_PARTITIONS_CONF = "stubwise.parse.partitions"
+PARSE_PARTITIONS_CONF = "spark.stubwise.parse.partitions"
 
 
 def parse_syntax_nodes(decoded: DataFrame, keys: tuple[str, ...] = ("repo", "path"),
@@ -87,7 +87,7 @@ def parse_syntax_nodes(decoded: DataFrame, keys: tuple[str, ...] = ("repo", "pat
     with ``status_only`` only the Module row (the parse status) is produced.
     Parsing is CPU-bound Python, so the number of parse tasks matters more
     than for JVM stages: ``partitions`` (or the session setting
-    ``stubwise.parse.partitions``) hash-spreads the texts over that many
+    ``spark.stubwise.parse.partitions``) hash-spreads the texts over that many
     tasks first.  Unset, the input's own partitioning is kept, which on
     large inputs already gives tasks of the advisory shuffle size.
     Output columns: the keys, then the facts described in

@@ -258,3 +258,20 @@ def test_empty_inputs(spark):
                  "summarize_test_runs", "corpus_apply_edits", "implementation_outcomes"):
         df = getattr(q, name)(spark, d)
         assert df.count() == 0, name
+
+
+def test_import_localization_chain(spark):
+    src = ("from pkg.a import x\nfrom pkg.b import y\nfrom .a import A\nfrom .b import B\n"
+           "def f():\n    return A()\ndef g():\n    raise NotImplementedError()\n"
+           "class K:\n    def m(self):\n        return B()\n")
+    rules = [dict(rule_id=1, module_prefix="pkg", markers=["a"], import_line="from .a import A", symbol="A"),
+             dict(rule_id=2, module_prefix="pkg", markers=["b"], import_line="from .b import B", symbol="B")]
+    d = write_tables(source_entries=tree({"lib/tests/t.py": "", "lib/mod.py": src}), import_rules=rules)
+    rows = q.import_localization(spark, d).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    # Rule 1 moves its import into f; rule 2 would break the method's indentation, so it is skipped.
+    assert r.rules == [1, 2] and r.status == "rejected"
+    assert r.text == ("from pkg.a import x\nfrom pkg.b import y\nfrom .b import B\n"
+                      "def f():\n    from .a import A\n    return A()\ndef g():\n    raise NotImplementedError()\n"
+                      "class K:\n    def m(self):\n        return B()\n")
