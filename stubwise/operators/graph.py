@@ -269,7 +269,12 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame,
 
 
 def import_hotspots(dependents: DataFrame, top: int = 10) -> DataFrame:
-    """Per repository, the ``top`` files with the most direct dependents."""
+    """Per repository, the ``top`` files with the most direct dependents.
+
+    The rank filter lets Spark keep a partial top-``top`` per repository in
+    every task before the shuffle, so a repository holding a large share of
+    all files sends at most ``top`` rows per task.
+    """
     from pyspark.sql import Window
     w = Window.partitionBy("repo").orderBy(F.desc("direct_dependents"), F.desc("all_dependents"),
                                            F.asc("path"))

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stubwise.operators import (attempts, catalogs, edits, graph, history, imports, libraries,
                                 planning, rewrite, runs, syntax)
 from stubwise.plans import current
+from stubwise.plans.workspace import workspace
 from stubwise.session import checkpoint_dir
 from stubwise.streaming import streams
-from stubwise.plans.workspace import workspace
-from stubwise.sources import corpus
 
 
 # ---------------------------------------------------------------- corpus ingest
@@ -402,10 +401,11 @@ def stub_changes_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream run, inside the shared checkpoint folder."""
+    """A fresh folder for one stream run, inside the shared checkpoint folder
+    (``spark.checkpoint.dir``, else ``spark.sql.streaming.checkpointLocation``)."""
     import uuid
-    root = checkpoint_dir(spark)
-    if root is None:
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not root:
         raise RuntimeError("streaming queries need a shared checkpoint folder: set spark.checkpoint.dir")
     return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
