@@ -137,3 +137,40 @@ def tests_for_stub_files(nodes: DataFrame, stub_files: DataFrame, test_files: Da
     by_name = (targets.select("repo", fqn_of(F.col("path")).alias("name"), "path")
                .groupBy("repo", "name").agg(F.max("path").alias("path")))
     return names.join(by_name, ["repo", "name"]).select("repo", "path", "test_path").distinct()
+
+
+def library_dependency_graph(edges: DataFrame, owners: DataFrame) -> DataFrame:
+    """Library-to-library dependencies rolled up from file edges.
+
+    Each file is charged to its outermost library; one row per (repo,
+    lib_path, dep_lib_path) of different libraries, with the number of file
+    edges and of distinct depending files behind it.
+    """
+    own = owners.select("repo", "path", "lib_path")
+    dep = owners.select("repo", F.col("path").alias("dep_path"), F.col("lib_path").alias("dep_lib_path"))
+    return (edges.join(own, ["repo", "path"]).join(dep, ["repo", "dep_path"])
+            .filter(F.col("lib_path") != F.col("dep_lib_path"))
+            .groupBy("repo", "lib_path", "dep_lib_path")
+            .agg(F.count(F.lit(1)).alias("edges"), F.countDistinct("path").alias("files")))
+
+
+def test_impact(tests_for_stubs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per stub file, the test ids of the test files that import it.
+
+    ``catalog`` is a test catalog (lib_path, rel_path, classes, functions);
+    ids are written as the catalog lists them, relative to the library the
+    test file was cataloged in.
+    """
+    per_file = catalog.select("repo", "lib_path", "library", "rel_path", "classes", "functions",
+                              F.concat_ws("/", "lib_path", "rel_path").alias("test_path"))
+    by_class = (per_file.select("repo", "test_path", "lib_path", "rel_path",
+                                F.explode("classes").alias("cls", "methods"))
+                .select("repo", "test_path", "lib_path",
+                        F.explode(F.transform("methods", lambda m: F.concat_ws(
+                            "::", F.col("rel_path"), F.col("cls"), m))).alias("test_id")))
+    flat = per_file.select("repo", "test_path", "lib_path",
+                           F.explode(F.transform("functions", lambda f: F.concat_ws(
+                               "::", F.col("rel_path"), f))).alias("test_id"))
+    ids = by_class.unionByName(flat).distinct()
+    return (tests_for_stubs.join(ids, ["repo", "test_path"])
+            .select("repo", "path", "test_path", F.col("lib_path").alias("test_lib_path"), "test_id"))

@@ -199,6 +199,19 @@ def tests_for_stub_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imports.tests_for_stub_files(c.nodes, c.stub_files, c.parsed_tests)
 
 
+def library_dependency_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library-to-library dependencies rolled up from the whole module graph."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.library_dependency_graph(c.source_edges, c.owners)
+
+
+def test_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stub file, the test ids of the test files that import it."""
+    c = workspace(spark, tables_dir).scanned
+    return imports.test_impact(imports.tests_for_stub_files(c.nodes, c.stub_files, c.parsed_tests)
+                               , c.test_catalog)
+
+
 # ---------------------------------------------------------------- graph
 
 def dependency_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ class CorpusState:
 
     @cached_property
     def library_files(self) -> DataFrame:
-        return libraries.library_files(self.tree, self.libraries)
+        # Reused by every file selection and by the owners; written once.
+        return materialize(libraries.library_files(self.tree, self.libraries))
 
     @cached_property
     def source_files(self) -> DataFrame:
@@ -101,8 +102,9 @@ class CorpusState:
     @cached_property
     def stub_files(self) -> DataFrame:
         """The graph's vertices: distinct (repo, path) with a stub catalog row."""
-        return (self.source_files.select("repo", "path").distinct()
-                .join(self.stubs.select("repo", "path").distinct(), ["repo", "path"], "left_semi"))
+        return materialize(self.source_files.select("repo", "path").distinct()
+                           .join(self.stubs.select("repo", "path").distinct(), ["repo", "path"],
+                                 "left_semi"))
 
     @cached_property
     def stub_edges(self) -> DataFrame:

@@ -135,3 +135,34 @@ def test_plan_waves_and_execution(spark, folder):
         n, s = per_path.get((b.repo, b.path), (0, False))
         exp_s[(b.repo, b.path)] = (n, s, "done" if s else ("failed" if (b.repo, b.path) in per_path else "not_started"))
     assert got_s == exp_s
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_library_graph_and_test_impact(spark, folder):
+    d = data_dir(folder)
+    m = Model(d)
+    verts = {(r[0], r[3]) for r in m.source_files() if m.parsed((r[0], r[3])) is not None}
+    edges = m.edges_among(verts)
+    owner = {}
+    for repo, lib, library, path, rel in m.library_files():
+        if (repo, path) not in owner or len(lib) < len(owner[(repo, path)]):
+            owner[(repo, path)] = lib
+    agg = defaultdict(lambda: [0, set()])
+    for repo, a, b in edges:
+        la, lb = owner[(repo, a)], owner[(repo, b)]
+        if la != lb:
+            agg[(repo, la, lb)][0] += 1
+            agg[(repo, la, lb)][1].add(a)
+    got = {(r.repo, r.lib_path, r.dep_lib_path): (r.edges, r.files)
+           for r in q.library_dependency_graph(spark, d).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in agg.items()}
+
+    links = {(r.repo, r.path, r.test_path) for r in q.tests_for_stub_files(spark, d).collect()}
+    ids = defaultdict(set)
+    for repo, lib, library, rel, classes, functions in m.test_catalog():
+        for cls, methods in classes:
+            ids[(repo, lib + "/" + rel)] |= {(lib, f"{rel}::{cls}::{x}") for x in methods}
+        ids[(repo, lib + "/" + rel)] |= {(lib, f"{rel}::{x}") for x in functions}
+    expected = {(repo, path, tp, lib, tid) for repo, path, tp in links for lib, tid in ids[(repo, tp)]}
+    got_i = {(r.repo, r.path, r.test_path, r.test_lib_path, r.test_id) for r in q.test_impact(spark, d).collect()}
+    assert got_i == expected
