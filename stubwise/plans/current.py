@@ -51,10 +51,15 @@ def import_localization(ws: Workspace) -> DataFrame:
     return rewrite.localize_chain(texts, flags, ws.rules)
 
 
-def rewrite_edits(localized: DataFrame, edited_at) -> DataFrame:
-    """Rewritten texts as file edits (source 'rewrite') for the edit stream."""
+def rewrite_edits(localized: DataFrame, edited_at, first_edit_id: int) -> DataFrame:
+    """Rewritten texts as file edits (source 'rewrite') for the edit stream.
+
+    Edit ids are unique and start at ``first_edit_id`` (above every existing
+    edit id), so the edits never collide with earlier ones.
+    """
     return (localized.filter(F.col("status") == "rewritten")
-            .select(F.lit(None).cast("bigint").alias("edit_id"), "repo", "path",
+            .select((F.lit(first_edit_id) + F.monotonically_increasing_id()).alias("edit_id"),
+                    "repo", "path",
                     F.lit("modify").alias("op"), F.lit(edited_at).cast("timestamp").alias("edited_at"),
                     F.lit(edited_at).cast("timestamp").alias("received_at"),
                     F.lit(None).cast("bigint").alias("attempt_id"), F.lit("rewrite").alias("source"),
