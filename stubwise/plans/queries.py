@@ -452,13 +452,17 @@ def attempt_outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stub_catalog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stub catalog kept current while file edits stream in."""
+    ws = workspace(spark, tables_dir)
     out = _stream_dir(spark, "stub_catalog")
-    _run(streams.run_stub_catalog_stream(spark, workspace(spark, tables_dir).snapshot, tables_dir, out))
+    _run(streams.run_stub_catalog_stream(spark, ws.snapshot, tables_dir, out,
+                                         snapshot_stubs=catalogs.stub_functions(ws.scanned.nodes)))
     return streams.stub_catalog_table(spark, out)
 
 
 def stub_changes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily stub removals and additions per repository, counted as edits stream in."""
+    ws = workspace(spark, tables_dir)
     out = _stream_dir(spark, "stub_changes")
-    _run(streams.run_stub_changes_stream(spark, workspace(spark, tables_dir).snapshot, tables_dir, out))
+    _run(streams.run_stub_changes_stream(spark, ws.snapshot, tables_dir, out,
+                                         snapshot_stubs=catalogs.stub_functions(ws.scanned.nodes)))
     return streams.stub_changes_daily_table(spark, out)
