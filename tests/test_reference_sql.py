@@ -7,7 +7,7 @@ from compare import diff, duck, duck_rows, spark_rows
 
 from conftest import data_dir
 from stubwise.plans import queries as q
-from stubwise.plans.oracle import reference_sql
+from stubwise.plans.reference import reference_sql
 
 SQL = reference_sql()
 

@@ -40,6 +40,8 @@ def test_file_selection_rules(spark):
 
 
 def test_decode_and_parse_status(spark):
+    # Made-up files for the test, corrupted on purpose: CR line ends, a byte order
+    # mark, a NUL byte, a too-deep expression, Latin-1 bytes, an unreadable file.
     d = write_tables(source_entries=tree({
         "a/tests/t.py": "x = 1\r\ny = 2\rz = 3\n", "a/bom.py": "\ufeffx = 1\n",
         "a/nul.py": "x = 1\x00\n", "a/deep.py": "x = " + "1+" * 100000 + "1\n",
@@ -203,6 +205,8 @@ def test_stub_dependency_edges_and_plan(spark):
 
 
 def test_summaries(spark):
+    # Made-up test-runner output for the test (CRLF, trailing spaces, tabs,
+    # a no-break space, Arabic-Indic digits, a run that never launched).
     logs = [
         dict(run_id=1, repo="r", lib_path="a", test_id=None, started_at=T0, duration_ms=5, return_code=0,
              stdout="..\r\n3 passed, 1 warning in 0.50s\r\n  ", stderr="", uploaded_at=T0),
