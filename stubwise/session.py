@@ -26,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "stubwise",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Parse batches carry whole files; bound them by bytes, not only by rows.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
