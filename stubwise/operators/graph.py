@@ -123,7 +123,6 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     for d in done[1:]:
         labels = labels.unionByName(d)
     labels = materialize(labels)
-    loop.release()
     sizes = labels.groupBy("repo", "component").agg(F.count(F.lit(1)).alias("size"))
     selfish = (e0.filter(F.col("path") == F.col("dep_path"))
                .select("repo", "path", F.lit(True).alias("self_edge")))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -58,14 +57,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """Where intermediate tables go: the shared checkpoint folder, or else a
+    folder inside the session's warehouse directory."""
+    root = checkpoint_dir(spark)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stubwise_scratch"
+    return root
+
+
 def materialize(df: DataFrame, **metrics: Column) -> DataFrame | tuple[DataFrame, dict]:
     """Cut the lineage of an intermediate result that is reused or iterated.
 
-    With a shared checkpoint folder configured the rows are written there as
-    a Parquet table and read back, so a lost executor cannot lose them and
-    iterative loops keep short plans; one job does it.  Without one they
-    are persisted to memory and disk (lost blocks are then recomputed from
-    the lineage, which stays correct).
+    The rows are written as a Parquet table to a new folder under
+    :func:`scratch_root` and read back, so a lost executor cannot lose them
+    and iterative loops keep short plans (a loop state referenced twice per
+    step would otherwise grow the plan exponentially); one job does it.
 
     ``metrics`` (name -> aggregate column) are computed by the same job with
     ``DataFrame.observe``; when given, ``(frame, values)`` is returned.
@@ -75,40 +82,20 @@ def materialize(df: DataFrame, **metrics: Column) -> DataFrame | tuple[DataFrame
     if metrics:
         obs = Observation()
         df = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
-    root = checkpoint_dir(spark)
-    if root is not None:
-        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        out = spark.read.parquet(path)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
+    path = f"{scratch_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
     if obs is None:
         return out
     return out, obs.get
 
 
 class LoopState:
-    """State of an iterative job.  Every step is materialized (checkpointed
-    when a checkpoint folder is configured): loop states are referenced
-    several times per step, so an unmaterialized chain would grow the plan
-    exponentially, and a lost executor must not lose finished steps.
-    Superseded steps are released."""
-
-    def __init__(self, keep_last: int = 3):
-        self.keep_last = keep_last
-        self._held: list[DataFrame] = []
+    """State of an iterative job.  Every step is materialized: loop states are
+    referenced several times per step, so an unmaterialized chain would grow
+    the plan exponentially, and a lost executor must not lose finished
+    steps."""
 
     def keep(self, df: DataFrame, **metrics: Column):
         """Materialize a step; with ``metrics`` return (frame, values)."""
-        out = materialize(df, **metrics)
-        frame = out[0] if metrics else out
-        self._held.append(frame)
-        if len(self._held) > self.keep_last:
-            self._held.pop(0).unpersist()
-        return out
-
-    def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
+        return materialize(df, **metrics)
