@@ -43,15 +43,16 @@ def test_run_counts(summaries: DataFrame) -> DataFrame:
     s = ascii_digits(F.col("summary"))
     pairs = F.regexp_extract_all(s, F.lit(r"(\d+) (\p{L}+)"), 0)
     parsed = F.transform(pairs, lambda p: F.struct(
-        F.substring_index(p, " ", 1).cast("decimal(38,0)").alias("n"),
+        F.substring_index(p, " ", 1).try_cast("decimal(38,0)").alias("n"),
         F.substring_index(p, " ", -1).alias("w")))
     cols = []
     for out, words in COUNT_WORDS.items():
         picked = F.filter(parsed, lambda x: x["w"].isin(list(words)))
-        total = F.aggregate(picked, F.lit(0).cast("decimal(38,0)"), lambda acc, x: acc + x["n"])
-        cols.append(total.cast("bigint").alias(out))
+        total = F.aggregate(picked, F.lit(0).cast("decimal(38,0)"),
+                            lambda acc, x: F.try_add(acc, F.coalesce(x["n"], F.lit(0))))
+        cols.append(total.try_cast("bigint").alias(out))
     secs = F.regexp_extract_all(s, F.lit(r" in (\d+(?:\.\d+)?)s"), 1)
-    seconds = F.when(F.size(secs) > 0, F.element_at(secs, -1).cast("double"))
+    seconds = F.when(F.size(secs) > 0, F.element_at(secs, -1).try_cast("double"))
     return summaries.select("run_id", *cols, seconds.alias("seconds"))
 
 
