@@ -80,47 +80,52 @@ def facts(text: str) -> list[tuple]:
         return [(0, None, None, "Module", None, None, None, None, [], "too_complex")]
 
 
+def _leaf_classes() -> frozenset:
+    out = set()
+    stack = list(_LEAVES)
+    while stack:
+        cls = stack.pop()
+        out.add(cls)
+        stack.extend(cls.__subclasses__())
+    return frozenset(out)
+
+
+_LEAF_CLASSES = _leaf_classes()
+_AST = ast.AST
+_DEFS = (ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef)
+_NAMES = {ast.ClassDef: "ClassDef", ast.FunctionDef: "FunctionDef",
+          ast.AsyncFunctionDef: "AsyncFunctionDef"}
+
+
 def _walk(tree: ast.AST) -> list[tuple]:
     rows: list[tuple] = []
     seen: set[tuple] = set()
     queue: deque = deque([(tree, None, None, ())])
+    popleft, push = queue.popleft, queue.append
+    leaves = _LEAF_CLASSES
     next_id = 0
     while queue:
-        node, parent, field, defs = queue.popleft()
+        node, parent, field, defs = popleft()
         nid = next_id
         next_id += 1
-        kind = type(node).__name__
+        cls = node.__class__
         lineno = getattr(node, "lineno", None)
-        if kind == "Module":
-            rows.append((nid, None, None, kind, None, None, None, None, [], "ok"))
-        elif kind in ("ClassDef", "FunctionDef", "AsyncFunctionDef"):
-            rows.append((nid, parent, field, kind, node.name, None, None, lineno, list(defs), None))
-        elif kind == "Import":
-            for alias in node.names:
-                rows.append((nid, parent, field, kind, alias.name, None, 0, lineno, list(defs), None))
-        elif kind == "ImportFrom":
-            rows.append((nid, parent, field, kind, node.module, None, node.level, lineno,
-                         list(defs), None))
-        elif kind == "Raise":
-            callee = None
-            exc = node.exc
-            if isinstance(exc, ast.Call):
-                if isinstance(exc.func, ast.Name):
-                    callee = exc.func.id
-                elif isinstance(exc.func, ast.Attribute):
-                    callee = exc.func.attr
-            rows.append((nid, parent, field, kind, callee, None, None, lineno, list(defs), None))
-        elif kind in ("Call", "Attribute", "Name"):
+        if cls is ast.Name or cls is ast.Attribute or cls is ast.Call:
             name = qualifier = None
-            if kind == "Call":
-                if isinstance(node.func, ast.Name):
-                    name = node.func.id
-            elif kind == "Attribute":
+            if cls is ast.Call:
+                func = node.func
+                if func.__class__ is ast.Name:
+                    name = func.id
+                kind = "Call"
+            elif cls is ast.Attribute:
                 name = node.attr
-                if isinstance(node.value, ast.Name):
+                if node.value.__class__ is ast.Name:
                     qualifier = node.value.id
-            elif defs or field == "bases":
-                name = node.id
+                kind = "Attribute"
+            else:
+                if defs or field == "bases":
+                    name = node.id
+                kind = "Name"
             if name is not None:
                 key = (kind, name, qualifier, parent if field == "bases" else None,
                        defs[-1] if defs else None)
@@ -128,13 +133,35 @@ def _walk(tree: ast.AST) -> list[tuple]:
                     seen.add(key)
                     rows.append((nid, parent, field, kind, name, qualifier, None, lineno,
                                  list(defs), None))
-        child_defs = defs + (nid,) if kind == "FunctionDef" else defs
-        for fname, value in ast.iter_fields(node):
-            if isinstance(value, ast.AST):
-                if not isinstance(value, _LEAVES):
-                    queue.append((value, nid, fname, child_defs))
-            elif isinstance(value, list):
+        elif cls in _NAMES:
+            rows.append((nid, parent, field, _NAMES[cls], node.name, None, None, lineno,
+                         list(defs), None))
+        elif cls is ast.Module:
+            rows.append((nid, None, None, "Module", None, None, None, None, [], "ok"))
+        elif cls is ast.Import:
+            for alias in node.names:
+                rows.append((nid, parent, field, "Import", alias.name, None, 0, lineno,
+                             list(defs), None))
+        elif cls is ast.ImportFrom:
+            rows.append((nid, parent, field, "ImportFrom", node.module, None, node.level, lineno,
+                         list(defs), None))
+        elif cls is ast.Raise:
+            callee = None
+            exc = node.exc
+            if exc.__class__ is ast.Call:
+                func = exc.func
+                if func.__class__ is ast.Name:
+                    callee = func.id
+                elif func.__class__ is ast.Attribute:
+                    callee = func.attr
+            rows.append((nid, parent, field, "Raise", callee, None, None, lineno, list(defs), None))
+        child_defs = defs + (nid,) if cls is ast.FunctionDef else defs
+        for fname in cls._fields:
+            value = getattr(node, fname, None)
+            if value.__class__ is list:
                 for item in value:
-                    if isinstance(item, ast.AST) and not isinstance(item, _LEAVES):
-                        queue.append((item, nid, fname, child_defs))
+                    if isinstance(item, _AST) and item.__class__ not in leaves:
+                        push((item, nid, fname, child_defs))
+            elif isinstance(value, _AST) and value.__class__ not in leaves:
+                push((value, nid, fname, child_defs))
     return rows
