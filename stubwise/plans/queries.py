@@ -231,13 +231,12 @@ def topological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transitive_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct and transitive dependents of every parsed source file."""
-    c = workspace(spark, tables_dir).scanned
-    return graph.transitive_dependents(c.parsed_sources, c.source_edges)
+    return workspace(spark, tables_dir).scanned.source_dependents
 
 
 def import_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most depended-upon files of each repository."""
-    return graph.import_hotspots(transitive_dependents(spark, tables_dir))
+    return graph.import_hotspots(workspace(spark, tables_dir).scanned.source_dependents)
 
 
 # ---------------------------------------------------------------- work plan

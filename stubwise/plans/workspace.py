@@ -135,6 +135,10 @@ class CorpusState:
     def work_batches(self) -> DataFrame:
         return planning.work_batches(self.work_items, self.order)
 
+    @cached_property
+    def source_dependents(self) -> DataFrame:
+        return materialize(graph.transitive_dependents(self.parsed_sources, self.source_edges))
+
     @cached_property
     def source_edges(self) -> DataFrame:
         return materialize(imports.dependency_edges(self.nodes, self.parsed_sources))
