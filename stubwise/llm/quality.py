@@ -115,10 +115,11 @@ def rule_order(df: DataFrame, rules: list[Rule], text: str = "text",
                sample_rows: int = 2000) -> list[Rule]:
     """Rules by rejections per second on a sample, best first.
 
-    The sample is at most ``sample_rows`` rows, drawn over all partitions; it
+    The sample is about ``sample_rows`` rows, drawn over all partitions; it
     decides only the order.  An empty table leaves the order as given.
     """
-    sample = materialize(measure(df.sample(0.05, seed=7).limit(sample_rows), text))
+    share = min(1.0, sample_rows / max(df.count(), 1))
+    sample = materialize(measure(df.sample(share, seed=7), text))
 
     def seconds(rejects: Column) -> tuple[float, int]:
         start = time.perf_counter()
