@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.llm.texts import fold, table
+from stubwise.llm.texts import fold, share, shared, table
 from stubwise.session import materialize, ship_package
 
 DEPTH = 4
@@ -227,10 +227,10 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
     order = np.argsort(often["key"].to_numpy().astype(np.int64).view(np.uint64))
     frequent = Index(often["key"].to_numpy().astype(np.int64).view(np.uint64)[order])
     log_c = np.log10(often["c"].to_numpy().astype(float)[order] + 0.1)
-    shared = df.sparkSession.sparkContext.broadcast((trie, frequent, log_c))
+    handle = share(df.sparkSession, (trie, frequent, log_c))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent, log_c = shared.value
+        trie, frequent, log_c = shared(handle)
         for rows, found in blocks(batches, "text"):
             grams, sizes = packed([b" ".join(w) for w in found])
             ends = np.cumsum(sizes)

@@ -6,11 +6,16 @@ characters (space and U+0009 to U+000D); a null text has no words.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
+from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stubwise.session import ship_package
+
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -19,6 +24,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of this package together with its class, which
+    workers may not have installed; read it there with :func:`shared`."""
+    ship_package()
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def shared(handle: Broadcast) -> Any:
+    """The object behind :func:`share`, in a task."""
+    return pickle.loads(handle.value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often the
     body (or a lambda inside it) refers to it."""

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.llm.texts import fold, table
+from stubwise.llm.texts import fold, share, shared, table
 from stubwise.session import ship_package
 
 GRAMS = (3, 4, 5, 6)
@@ -202,13 +202,13 @@ def train(labelled: DataFrame, max_rows: int = 4000, max_chars: int = 20_000) ->
 
 def toxicity(scorer: Scorer, text: Column, spark: SparkSession) -> Column:
     """Probability, from 0 to 1, that a text is toxic; a null text counts as empty."""
-    ship_package()
-    shared = spark.sparkContext.broadcast(scorer)
+    handle = share(spark, scorer)
 
     @F.pandas_udf("double")
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = shared(handle)
         for texts in batches:
-            yield pd.Series(1 / (1 + np.exp(-np.clip(shared.value.logits(texts), -500, 500))))
+            yield pd.Series(1 / (1 + np.exp(-np.clip(model.logits(texts), -500, 500))))
 
     return probability(text)
 
