@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubwise.llm.texts import fold, share, shared, table
-from stubwise.session import ship_package
+from stubwise.session import materialize, ship_package
 
 GRAMS = (3, 4, 5, 6)
 BITS = 20
@@ -169,18 +169,25 @@ class Model:
         return self
 
 
-def train(labelled: DataFrame, max_rows: int = 4000, max_chars: int = 20_000) -> Scorer:
-    """Train on a bounded sample of ``labelled`` (doc_id, text, label).
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 20_000) -> Scorer:
+    """Train on a bounded sample of ``docs`` (doc_id, text) with ``labels``
+    (doc_id, label).
 
-    The sample is the ``max_rows`` rows of least id hash whose texts have at
-    most ``max_chars`` characters, so one task holds it; every fourth row only
-    places the threshold.  The model is trained inside a Spark task and comes
-    back as 4 MB.  Without labelled rows all scores are low.
+    The sample is drawn from the labels by id hash, about ``max_rows`` of them;
+    texts of over ``max_chars`` characters are passed over, so one task holds
+    all.  Every fourth row only places the threshold.  The model is trained
+    inside a Spark task and comes back as 4 MB.  Without labelled rows all
+    scores are low.
     """
     ship_package()
-    sample = (labelled.filter(F.col("label").isNotNull() & (F.length("text") <= max_chars))
-              .withColumn("_order", F.xxhash64("doc_id", "text"))
-              .orderBy("_order", "label").limit(max_rows).drop("doc_id"))
+    known = labels.filter(F.col("label").isNotNull())
+    share = max_rows / max(known.count(), 1)
+    # Written first, so that Spark knows how few they are and sends them to the
+    # texts instead of moving the texts.
+    drawn = materialize(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+                        .select(F.col("doc_id").alias("_id"), "label"))
+    sample = (docs.filter(F.length("text") <= max_chars).join(drawn, F.col("doc_id") == F.col("_id"))
+              .select("text", "label", F.xxhash64("doc_id", "text").alias("_order")))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)
@@ -217,11 +224,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataF
     """``docs`` with ``held_out``, ``score`` and ``predicted`` (score of 0.5 or
     more).  ``labels`` (doc_id, toxic) teach the model, except those of fold 0,
     which are held out.  Repeated rows are scored alike."""
-    marked = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label"))
-    known = (docs.select("doc_id", "text").join(marked.filter(fold(F.col("_id"), folds) != 0),
-                                                F.col("doc_id") == F.col("_id"))
-             .select("doc_id", "text", "label"))
-    score = toxicity(train(known), F.col("text"), docs.sparkSession)
+    known = labels.filter(fold(F.col("doc_id"), folds) != 0).select("doc_id", F.col("toxic").alias("label"))
+    score = toxicity(train(docs.select("doc_id", "text"), known), F.col("text"), docs.sparkSession)
     return (docs.withColumn("held_out", fold(F.col("doc_id"), folds) == 0)
             .withColumn("score", score)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
