@@ -143,7 +143,8 @@ class Model:
             back = np.bincount(word, np.repeat(error / length, length), v) / per_word
             of_gram = np.bincount(slot, back[owner], len(used)).astype(np.float32)
             slopes = [of_gram[:, None] * w + (decay / len(used)) * e, of_gram @ e, error.sum()]
-            for x, (m, s), g, r in zip((e, w, b), state, slopes, (rate, rate / 10, rate), strict=True):
+            pace = rate * (1 - 0.9 * step / (rounds * steps))
+            for x, (m, s), g, r in zip((e, w, b), state, slopes, (pace, pace / 10, pace), strict=True):
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 x -= r * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-7)
