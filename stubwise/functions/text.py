@@ -32,7 +32,9 @@ DIGITS_FROM, DIGITS_TO = _decimal_digit_map()
 
 def strip_ws(c: Column) -> Column:
     """Remove white space (see STRIP_CLASS) from both ends."""
-    return F.regexp_replace(c, rf"^{STRIP_CLASS}+|{STRIP_CLASS}+\z", "")
+    # A run of white space is tried once, at its start, and never given back, so
+    # long runs inside a text cost linear time.
+    return F.regexp_replace(c, rf"^{STRIP_CLASS}++|(?<!{STRIP_CLASS}){STRIP_CLASS}++\z", "")
 
 
 def ascii_digits(c: Column) -> Column:

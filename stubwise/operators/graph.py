@@ -23,12 +23,6 @@ from pyspark.sql import functions as F
 from stubwise.operators.ordering import global_position
 from stubwise.session import LoopState, materialize
 
-DEFAULT_MAX_ITERATIONS = 10_000
-
-
-class IterationLimitExceeded(RuntimeError):
-    """A graph loop did not converge within its iteration budget."""
-
 
 def _vertices(vertices: DataFrame) -> DataFrame:
     return vertices.select("repo", "path").distinct()
@@ -45,10 +39,10 @@ def _restrict(e: DataFrame, v: DataFrame) -> DataFrame:
 
 
 def _propagate_min(lab: DataFrame, e: DataFrame, src: str, dst: str, col: str,
-                   loop: LoopState, max_iterations: int) -> DataFrame:
+                   loop: LoopState) -> DataFrame:
     """Grow ``col`` (a vertex label) to the smallest value found along edges
     from ``src`` to ``dst``, until no label changes."""
-    for _ in range(max_iterations):
+    while True:
         pushed = (e.join(lab.select("repo", F.col("path").alias(src), F.col(col).alias("cand")),
                          ["repo", src])
                   .groupBy("repo", F.col(dst).alias("path")).agg(F.min("cand").alias("cand")))
@@ -59,27 +53,39 @@ def _propagate_min(lab: DataFrame, e: DataFrame, src: str, dst: str, col: str,
         lab = lab.drop("changed")
         if seen["changed"] == 0:
             return lab
-    raise IterationLimitExceeded("label propagation did not converge")
 
 
-def _color_components(v: DataFrame, e: DataFrame, loop: LoopState, max_iterations: int):
+def _color_components(v: DataFrame, e: DataFrame, loop: LoopState):
     """One coloring round: every vertex gets the smallest vertex reaching it
     (its color); inside each color, the vertices that reach the color's own
     vertex form that vertex's component.  Returns (labels, resolved count)."""
     lab = v.select("repo", "path", F.col("path").alias("fwd"))
-    lab = _propagate_min(lab, e, "path", "dep_path", "fwd", loop, max_iterations)
+    lab = _propagate_min(lab, e, "path", "dep_path", "fwd", loop)
     inside = (e.join(lab.select("repo", "path", F.col("fwd").alias("f1")), ["repo", "path"])
               .join(lab.select("repo", F.col("path").alias("dep_path"), F.col("fwd").alias("f2")),
                     ["repo", "dep_path"])
               .filter(F.col("f1") == F.col("f2")).select("repo", "path", "dep_path"))
     inside = loop.keep(inside)
     lab = lab.withColumn("bwd", F.col("path"))
-    lab = _propagate_min(lab, inside, "dep_path", "path", "bwd", loop, max_iterations)
+    lab = _propagate_min(lab, inside, "dep_path", "path", "bwd", loop)
     return lab
 
 
-def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
-                                  max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
+def _trim(e: DataFrame, n: int, loop: LoopState) -> tuple[DataFrame, int]:
+    """Drop edges that cannot lie on a cycle, because nothing leads to their
+    source or away from their target, until all ``n`` left stay."""
+    while n:
+        ins = e.select("repo", F.col("dep_path").alias("path")).distinct()
+        outs = e.select("repo", F.col("path").alias("dep_path")).distinct()
+        e, seen = loop.keep(e.join(ins, ["repo", "path"], "left_semi")
+                            .join(outs, ["repo", "dep_path"], "left_semi"), n=F.count(F.lit(1)))
+        if seen["n"] == n:
+            break
+        n = seen["n"]
+    return e, n
+
+
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest path of its strongly connected component.
 
     Each round trims vertices without an incoming or an outgoing edge (they
@@ -94,31 +100,22 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     Output: repo, path, component, size, cyclic (size >= 2, or a self-edge).
     """
     loop = LoopState()
-    e0 = materialize(_edges(edges))
-    v = _vertices(vertices)
-    e = e0
+    e0, seen = loop.keep(_edges(edges), n=F.count(F.lit(1)))
+    v, e, n = _vertices(vertices), e0, seen["n"]
     done = []
-    for _ in range(max_iterations):
-        has_out = e.select("repo", "path").distinct()
-        has_in = e.select("repo", F.col("dep_path").alias("path")).distinct()
-        marked, seen = loop.keep(
-            v.join(has_out.withColumn("o", F.lit(True)), ["repo", "path"], "left")
-            .join(has_in.withColumn("i", F.lit(True)), ["repo", "path"], "left")
-            .select("repo", "path", (F.col("o").isNotNull() & F.col("i").isNotNull()).alias("core")),
-            core=F.count_if(F.col("core")))
-        done.append(marked.filter(~F.col("core"))
+    while True:
+        e, n = _trim(e, n, loop)
+        core = e.select("repo", "path").union(e.select("repo", "dep_path")).distinct()
+        done.append(v.join(core, ["repo", "path"], "left_anti")
                     .select("repo", "path", F.col("path").alias("component")))
-        if seen["core"] == 0:
+        if n == 0:
             break
-        core = marked.filter("core").select("repo", "path")
-        e = _restrict(e, core)
-        labels = _color_components(core, e, loop, max_iterations)
+        labels = _color_components(core, e, loop)
         done.append(labels.filter(F.col("fwd") == F.col("bwd")).select(
             "repo", "path", F.col("fwd").alias("component")))
         v = labels.filter(F.col("fwd") != F.col("bwd")).select("repo", "path")
-        e = _restrict(e, v)
-    else:
-        raise IterationLimitExceeded("component search did not converge")
+        e, seen = loop.keep(_restrict(e, v), n=F.count(F.lit(1)))
+        n = seen["n"]
     labels = done[0]
     for d in done[1:]:
         labels = labels.unionByName(d)
@@ -131,15 +128,13 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
                     ((F.col("size") >= 2) | F.coalesce("self_edge", F.lit(False))).alias("cyclic")))
 
 
-def dependency_cycles(vertices: DataFrame, edges: DataFrame,
-                      max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
+def dependency_cycles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Files on a dependency cycle with their component label and size."""
-    return (strongly_connected_components(vertices, edges, max_iterations)
+    return (strongly_connected_components(vertices, edges)
             .filter("cyclic").select("repo", "path", "component", "size"))
 
 
 def cut_files(vertices: DataFrame, edges: DataFrame,
-              max_iterations: int = DEFAULT_MAX_ITERATIONS,
               cycles: DataFrame | None = None) -> DataFrame:
     """Files whose dependencies are dropped so that the graph becomes acyclic.
 
@@ -151,7 +146,7 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
     cyclic component; v is cut when (v, v) appears.
     """
     e = _edges(edges)
-    comps = cycles if cycles is not None else dependency_cycles(vertices, e, max_iterations)
+    comps = cycles if cycles is not None else dependency_cycles(vertices, e)
     comps = comps.select("repo", "path", "component")
     inner = materialize(
         e.join(comps.withColumnRenamed("component", "c1"), ["repo", "path"])
@@ -164,7 +159,7 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
                             n=F.count(F.lit(1)))
     delta = pairs
     onward = inner.select("repo", F.col("path").alias("u"), F.col("dep_path").alias("w"))
-    for _ in range(max_iterations):
+    while True:
         if seen["n"] == 0:
             break
         step = (delta.join(onward, ["repo", "u"]).filter(F.col("w") >= F.col("v"))
@@ -173,14 +168,11 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
         delta, seen = loop.keep(step, n=F.count(F.lit(1)))
         if seen["n"] == 0:
             break
-        pairs = loop.keep(pairs.unionByName(delta))
-    else:
-        raise IterationLimitExceeded("cycle cutting did not converge")
+        pairs = pairs.unionByName(delta)  # written once, read in place
     return pairs.filter(F.col("v") == F.col("u")).select("repo", F.col("v").alias("path")).distinct()
 
 
 def break_cycles(vertices: DataFrame, edges: DataFrame,
-                 max_iterations: int = DEFAULT_MAX_ITERATIONS,
                  cycles: DataFrame | None = None) -> DataFrame:
     """Every edge with ``removed`` true when its source file is cut.
 
@@ -188,13 +180,12 @@ def break_cycles(vertices: DataFrame, edges: DataFrame,
     already known, to skip recomputing it.
     """
     e = _edges(edges)
-    cut = cut_files(vertices, e, max_iterations, cycles).withColumn("removed", F.lit(True))
+    cut = cut_files(vertices, e, cycles).withColumn("removed", F.lit(True))
     return (e.join(cut, ["repo", "path"], "left")
             .select("repo", "path", "dep_path", F.coalesce("removed", F.lit(False)).alias("removed")))
 
 
-def dependency_levels(vertices: DataFrame, kept_edges: DataFrame,
-                      max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
+def dependency_levels(vertices: DataFrame, kept_edges: DataFrame) -> DataFrame:
     """level 0 without kept dependencies, else one more than the highest one.
 
     ``kept_edges`` must be acyclic.  Rounds grow the longest-path length one
@@ -203,8 +194,9 @@ def dependency_levels(vertices: DataFrame, kept_edges: DataFrame,
     v = _vertices(vertices)
     e = materialize(_edges(kept_edges))
     loop = LoopState()
-    level = loop.keep(v.withColumn("level", F.lit(0)).withColumn("rose", F.lit(True)))
-    for _ in range(max_iterations):
+    level, size = loop.keep(v.withColumn("level", F.lit(0)).withColumn("rose", F.lit(True)),
+                            n=F.count(F.lit(1)))
+    for _ in range(size["n"] + 1):
         frontier = level.filter("rose").select("repo", F.col("path").alias("dep_path"), "level")
         pushed = (e.join(frontier, ["repo", "dep_path"])
                   .groupBy("repo", "path").agg((F.max("level") + 1).alias("cand")))
@@ -214,20 +206,18 @@ def dependency_levels(vertices: DataFrame, kept_edges: DataFrame,
             rose=F.count_if(F.col("rose")))
         if seen["rose"] == 0:
             return level.drop("rose")
-    raise IterationLimitExceeded("levels did not converge; are the kept edges acyclic?")
+    raise ValueError("a level reached the number of files: the kept edges have a cycle")
 
 
-def topological_order(vertices: DataFrame, broken: DataFrame,
-                      max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
+def topological_order(vertices: DataFrame, broken: DataFrame) -> DataFrame:
     """Level and gapless per-repository position (by level, then path)."""
     kept = broken.filter(~F.col("removed"))
-    levels = dependency_levels(vertices, kept, max_iterations)
+    levels = dependency_levels(vertices, kept)
     return (global_position(levels, ["level", "path"], "position", partition_cols=["repo"])
             .select("repo", "path", F.col("level").cast("int").alias("level"), "position"))
 
 
-def transitive_dependents(vertices: DataFrame, edges: DataFrame,
-                          max_iterations: int = DEFAULT_MAX_ITERATIONS) -> DataFrame:
+def transitive_dependents(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Direct and transitive dependents of every vertex, itself never counted.
 
     The pairs (file, dependent) are grown semi-naively: each round extends
@@ -247,7 +237,7 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame,
     reach, seen = loop.keep(step, n=F.count(F.lit(1)))
     delta = reach
     onward = e.select("repo", F.col("path").alias("t"), F.col("dep_path").alias("next"))
-    for _ in range(max_iterations):
+    while True:
         if seen["n"] == 0:
             break
         step = (delta.join(onward, ["repo", "t"])
@@ -256,9 +246,7 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame,
         delta, seen = loop.keep(step, n=F.count(F.lit(1)))
         if seen["n"] == 0:
             break
-        reach = loop.keep(reach.unionByName(delta))
-    else:
-        raise IterationLimitExceeded("reachability did not converge")
+        reach = reach.unionByName(delta)  # written once, read in place
     upstream = (reach.filter(F.col("s") != F.col("t"))
                 .groupBy("repo", F.col("t").alias("path")).agg(F.count(F.lit(1)).alias("all")))
     return (v.join(direct, ["repo", "path"], "left").join(upstream, ["repo", "path"], "left")

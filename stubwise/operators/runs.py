@@ -1,7 +1,8 @@
 """Captured test runs: summaries, verdicts, trends and per-test history.
 
-Runs re-delivered with the same run_id are identical, so one row per run_id
-is kept with a map-side-combined ``dropDuplicates``.
+Runs re-delivered with the same run_id are identical.  Output is summarized
+where it is read, and one of the narrow rows per run_id is kept after that, so
+captured output is never sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -20,22 +21,27 @@ COUNT_WORDS = {
 }
 
 
+OUTPUT = ("stdout", "stderr")
+
+
 def one_per_run(logs: DataFrame) -> DataFrame:
-    return logs.dropDuplicates(["run_id"])
+    """One row per run_id, without the captured output."""
+    return logs.drop(*OUTPUT).dropDuplicates(["run_id"])
+
+
+def summarized(logs: DataFrame) -> DataFrame:
+    """Logs with ``summary`` and ``passed`` instead of the captured output."""
+    return (logs.withColumn("summary", summary_line(F.col("stdout"), F.col("stderr")))
+            .withColumn("passed", F.coalesce(F.col("return_code") == 0, F.lit(False))).drop(*OUTPUT))
 
 
 def summarize_test_runs(logs: DataFrame) -> DataFrame:
     """Per run: the last summary-looking output line and the exit-code verdict."""
-    return (one_per_run(logs)
-            .select("run_id", "repo", "lib_path", "test_id",
-                    summary_line(F.col("stdout"), F.col("stderr")).alias("summary"),
-                    F.coalesce(F.col("return_code") == 0, F.lit(False)).alias("passed")))
+    return one_per_run(summarized(logs)).select("run_id", "repo", "lib_path", "test_id", "summary", "passed")
 
 
-def _with_summary(logs: DataFrame) -> DataFrame:
-    return (one_per_run(logs)
-            .withColumn("summary", summary_line(F.col("stdout"), F.col("stderr")))
-            .withColumn("passed", F.coalesce(F.col("return_code") == 0, F.lit(False))))
+def _single_tests(logs: DataFrame) -> DataFrame:
+    return one_per_run(summarized(logs.filter(F.col("test_id").isNotNull())))
 
 
 def test_run_counts(summaries: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def test_run_counts(summaries: DataFrame) -> DataFrame:
     for out, words in COUNT_WORDS.items():
         picked = F.filter(parsed, lambda x: x["w"].isin(list(words)))
         total = F.aggregate(picked, F.lit(0).cast("decimal(38,0)"),
-                            lambda acc, x: F.try_add(acc, F.coalesce(x["n"], F.lit(0))))
+                            lambda acc, x: F.try_add(acc, x["n"]))
         cols.append(total.try_cast("bigint").alias(out))
     secs = F.regexp_extract_all(s, F.lit(r" in (\d+(?:\.\d+)?)s"), 1)
     seconds = F.when(F.size(secs) > 0, F.element_at(secs, -1).try_cast("double"))
@@ -58,7 +64,7 @@ def test_run_counts(summaries: DataFrame) -> DataFrame:
 
 def latest_test_results(logs: DataFrame) -> DataFrame:
     """Per single test, the verdict of its most recent run."""
-    runs = _with_summary(logs).filter(F.col("test_id").isNotNull())
+    runs = _single_tests(logs)
     return (runs.groupBy("repo", "lib_path", "test_id")
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.max(F.struct("started_at", "run_id", "passed", "summary")).alias("l"))
@@ -68,7 +74,7 @@ def latest_test_results(logs: DataFrame) -> DataFrame:
 
 def flaky_tests(logs: DataFrame) -> DataFrame:
     """Tests with both passing and failing runs."""
-    runs = _with_summary(logs).filter(F.col("test_id").isNotNull())
+    runs = _single_tests(logs)
     return (runs.groupBy("repo", "lib_path", "test_id")
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count(F.when(F.col("passed"), 1)).alias("passes"),
@@ -87,7 +93,7 @@ def utc_day(ts: F.Column) -> F.Column:
 
 def suite_runs(logs: DataFrame) -> DataFrame:
     """Whole-suite runs (no test_id), one per run_id, with summary and verdict."""
-    return _with_summary(logs).filter(F.col("test_id").isNull())
+    return one_per_run(summarized(logs.filter(F.col("test_id").isNull())))
 
 
 def suite_pass_rate_daily(logs: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def run_duration_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame
     ``percentile_approx`` keeps a mergeable sketch per group, so a directory
     with a large share of all runs is combined map-side, not in one task.
     """
-    runs = one_per_run(logs).filter(F.col("test_id").isNull() & F.col("duration_ms").isNotNull())
+    runs = one_per_run(logs.filter(F.col("test_id").isNull() & F.col("duration_ms").isNotNull()))
     q = F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy)
     return (runs.groupBy("repo", "lib_path")
             .agg(F.count(F.lit(1)).alias("runs"), q.alias("q"))

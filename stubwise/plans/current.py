@@ -47,7 +47,7 @@ def import_localization(ws: Workspace) -> DataFrame:
     candidates = c.stub_files
     texts = (c.decoded.filter(F.col("read_status") == "ok")
              .join(candidates, ["repo", "path"], "left_semi").select("repo", "path", "text"))
-    flags = rewrite.flag_circular_imports(c.nodes, candidates, ws.rules)
+    flags = rewrite.flagged_imports(c.nodes, candidates, ws.rules)
     return rewrite.localize_chain(texts, flags, ws.rules)
 
 

@@ -356,7 +356,7 @@ def localize_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each flagged (file, rule): the text with the import moved into its users."""
     ws = workspace(spark, tables_dir)
     c = ws.scanned
-    flags = rewrite.flag_circular_imports(c.nodes, c.source_files, ws.rules)
+    flags = rewrite.flagged_imports(c.nodes, c.source_files, ws.rules)
     return rewrite.localize_imports(flags, c.decoded, ws.rules)
 
 

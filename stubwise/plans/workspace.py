@@ -8,7 +8,6 @@ every catalog and graph query.
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -192,15 +191,30 @@ class Workspace:
 
 
 _LOCK = threading.Lock()
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[tuple, Workspace]] = {}
+
+
+def table_files(spark: SparkSession, tables_dir: str) -> tuple:
+    """Path, length and modification time of every file of the tables, from
+    the file system that Spark reads them with."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = tables_dir.rstrip("/")
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for pattern in ("*.parquet", "*.parquet/*"):
+        for f in fs.globStatus(path(f"{root}/{pattern}")) or []:
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def workspace(spark: SparkSession, tables_dir: str) -> Workspace:
-    """The workspace of ``tables_dir`` for this Spark application (memoized)."""
-    key = (spark.sparkContext.applicationId, os.path.realpath(tables_dir))
+    """The workspace of ``tables_dir`` for this Spark application, shared by all
+    queries until a file of the tables changes."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    files = table_files(spark, tables_dir)
     with _LOCK:
-        ws = _WORKSPACES.get(key)
-        if ws is None or ws.spark is not spark:
+        known, ws = _WORKSPACES.get(key, (None, None))
+        if ws is None or ws.spark is not spark or known != files:
             ws = Workspace(spark, tables_dir)
-            _WORKSPACES[key] = ws
+            _WORKSPACES[key] = (files, ws)
         return ws
