@@ -61,7 +61,7 @@ def payload(block: Column) -> Column:
             if "html" in mime or not mime and "<" in text:
                 root = parse(text)
                 title = title_of(root)
-                text = "\n".join(text_blocks(root, lambda e: e.tag in ("script", "style", "head", "template")))
+                text = "\n".join(text_blocks(root, lambda e: e.tag in ("script", "style", "head", "title", "template")))
             elif not mime.startswith("text/"):
                 text = ""
             return status.partition(" ")[2], mime, title, text, len(body)
