@@ -8,6 +8,7 @@ the operators it composes live in :mod:`stubwise.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stubwise.operators import (attempts, catalogs, edits, graph, history, imports, libraries,
                                 planning, rewrite, runs, syntax)
@@ -378,6 +379,20 @@ def import_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
         "repo", "path", "rules", "text", "status")
 
 
+def rewritten_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current tree with every rewritten text in place of its file.
+
+    Files that no rule changed keep their bytes exactly; the rows depend on the
+    tables alone, so a second run gives the same tree.
+    """
+    texts = (import_localization(spark, tables_dir).filter("status = 'rewritten'")
+             .select("repo", "path", F.encode("text", "UTF-8").alias("new")))
+    return (corpus_apply_edits(spark, tables_dir).join(texts, ["repo", "path"], "left")
+            .select("repo", "path", "is_dir", F.coalesce("new", "content").alias("content"),
+                    F.coalesce(F.octet_length("new").cast("bigint"), "size_bytes").alias("size_bytes"),
+                    F.col("new").isNotNull().alias("rewritten")))
+
+
 def implementation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole planning run over the current tree: one numbered batch per stub file."""
     return current.Plan(workspace(spark, tables_dir)).batches
