@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import sys
 import unicodedata
 
@@ -51,3 +52,13 @@ def summary_line(stdout: Column, stderr: Column) -> Column:
     out = strip_ws(F.concat(F.coalesce(stdout, F.lit("")), F.coalesce(stderr, F.lit(""))))
     hits = F.filter(F.split(out, "\n"), lambda line: line.rlike(SUMMARY_LINE))
     return F.when(F.size(hits) > 0, strip_ws(F.element_at(hits, -1))).otherwise(F.lit(""))
+
+
+def lower_ascii(c: Column) -> Column:
+    """Lower-case A-Z only."""
+    return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def any_lines(c: Column) -> Column:
+    """The lines of a text that ends them by CR LF, LF or a lone CR."""
+    return F.split(c, "\r\n|\n|\r")

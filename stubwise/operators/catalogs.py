@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stubwise.functions.paths import basename
+
 # Methods never reported as stubs, whatever their body.
 IGNORED_STUB_NAMES = ("__init__", "__call__", "__str__", "__repr__")
 
@@ -164,3 +166,47 @@ def stub_report(catalog: DataFrame) -> DataFrame:
     rows = catalog.select("repo", "lib_path", "library", "rel_path",
                           F.array_join("functions", ", ").alias("functions"))
     return global_position(rows, ["library", "repo", "lib_path", "rel_path"], "position")
+
+
+def existing_implementations(nodes: DataFrame, source_files: DataFrame, stubs: DataFrame) -> DataFrame:
+    """Pending stubs that a file of the same name elsewhere already implements.
+
+    A file implements the synchronous functions that it defines and that are not
+    among its ``stubs``.  Implementations are counted per file name and function
+    before they meet the stubs, so common names never form pairs of files.
+    """
+    key = ["name", "function"]
+    done = (_facts_of(nodes, source_files).filter(F.col("kind") == "FunctionDef")
+            .select("repo", "path", F.col("name").alias("function")).distinct()
+            .join(stubs, ["repo", "path", "function"], "left_anti")
+            .select("repo", "path", "function", basename("path").alias("name")))
+    found = (done.groupBy(*key, "repo").agg(F.count(F.lit(1)).alias("files"), F.min("path").alias("path"))
+             .groupBy(*key).agg(F.sum("files").alias("implementations"), F.count(F.lit(1)).alias("repos"),
+                                F.min(F.struct("repo", "path")).alias("source")))
+    return (stubs.withColumn("name", basename("path")).join(found, key)
+            .select("repo", "path", "function", "implementations", "repos",
+                    F.col("source.repo").alias("source_repo"), F.col("source.path").alias("source_path")))
+
+
+def stub_test_coverage(nodes: DataFrame, test_files: DataFrame, stubs: DataFrame,
+                       owners: DataFrame) -> DataFrame:
+    """Per pending stub, the tests of its library that mention its name.
+
+    Names alone decide, so the stubs of one name in a library share their tests.
+    """
+    key = ["repo", "lib_path", "function"]
+    owned = stubs.join(owners.select("repo", "path", "lib_path"), ["repo", "path"])
+    facts = _facts_of(nodes, test_files)
+    tests = (facts.filter((F.col("kind") == "FunctionDef") & F.col("name").startswith("test_"))
+             .select("repo", "path", F.col("node_id").alias("def_id"), "lineno"))
+    mentions = (facts.filter(F.col("kind").isin("Name", "Attribute"))
+                .join(owners.select("repo", "path", "lib_path"), ["repo", "path"])
+                .select("repo", "path", "lib_path", F.col("name").alias("function"), "def_ids")
+                .join(owned.select(*key).distinct(), key, "left_semi")
+                .select(*key, "path", F.explode("def_ids").alias("def_id")))
+    counted = (mentions.join(tests, ["repo", "path", "def_id"]).select(*key, "path", "lineno").distinct()
+               .groupBy(*key, "path").agg(F.count(F.lit(1)).alias("tests"))
+               .groupBy(*key).agg(F.sum("tests").alias("tests"), F.count(F.lit(1)).alias("test_files")))
+    return (owned.join(counted, key, "left")
+            .select("repo", "path", "function", F.coalesce("tests", F.lit(0)).cast("bigint").alias("tests"),
+                    F.coalesce("test_files", F.lit(0)).cast("bigint").alias("test_files")))

@@ -75,3 +75,34 @@ def previous_in_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         out = out.withColumn(name, F.when(F.col("_first"), F.col("_prev")[f"_c{i}"])
                              .otherwise(F.col(name)))
     return out.drop("_pid", "_first", "_prev")
+
+
+def running(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+            latest: dict[str, F.Column], counts: dict[str, F.Column]) -> DataFrame:
+    """Add running values over each group, from its first row to the current one.
+
+    ``latest`` gives the greatest non-null value so far (a struct that starts
+    with the order gives the last row's), ``counts`` the rows so far for which a
+    condition holds.  The sort key (group + order) must be unique.  Rows are
+    spread over tasks as in :func:`previous_in_order`, and each slice adds the
+    totals of the earlier slices of its group.
+    """
+    group, names = list(group_cols), [*latest, *counts]
+    rows = materialize(
+        df.select("*", *[c.alias(n) for n, c in latest.items()],
+                  *[F.when(c, 1).otherwise(0).cast("bigint").alias(n) for n, c in counts.items()])
+        .repartitionByRange(*group, *order_cols).withColumn("_pid", F.spark_partition_id()))
+
+    def total(name: str) -> F.Column:
+        return F.max(name) if name in latest else F.sum(name)
+
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (rows.groupBy("_pid", *group).agg(*[total(n).alias(n) for n in names])
+              .select("_pid", *group, *[total(n).over(earlier).alias(f"_{n}") for n in names]))
+    so_far = Window.partitionBy("_pid", *group).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumns({n: total(n).over(so_far) for n in names})
+            .join(slices, ["_pid", *group])
+            .withColumns({n: F.greatest(n, f"_{n}") if n in latest
+                          else F.col(n) + F.coalesce(f"_{n}", F.lit(0)) for n in names})
+            .drop("_pid", *[f"_{n}" for n in names]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stubwise.functions.paths import FILE_EXCLUDED_DIRS, has_component_in, proper_prefixes
 from stubwise.functions.text import ascii_digits, summary_line
 from stubwise.operators.ordering import previous_in_order
 
@@ -154,3 +155,24 @@ def suite_evaluation(logs: DataFrame, libraries: DataFrame) -> DataFrame:
                     F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
                     F.col("l.run_id").alias("run_id"), F.col("l.started_at").alias("started_at"),
                     F.col("l.summary").alias("summary"), F.col("l.passed").alias("passed")))
+
+
+def suites_to_rerun(logs: DataFrame, libraries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Libraries without a finished suite run, or with files changed since the last.
+
+    ``changes`` is the output of :func:`stubwise.sources.corpus.path_changes`.
+    """
+    key = ["repo", "lib_path"]
+    finished = one_per_run(logs.filter(F.col("test_id").isNull() & F.col("return_code").isNotNull()))
+    latest = (finished.groupBy(*key).agg(F.max(F.struct("started_at", "run_id")).alias("l"))
+              .select(*key, "l.run_id", "l.started_at"))
+    known = libraries.select(*key).join(latest, key, "left")
+    counted = changes.filter(~has_component_in(F.col("path"), FILE_EXCLUDED_DIRS))
+    newer = F.col("started_at").isNull() | (F.col("changed_at") >= F.col("started_at"))
+    files = (counted.select("repo", "changed_at", F.explode(proper_prefixes(F.col("path"))).alias("lib_path"))
+             .join(known, key).groupBy(*key)
+             .agg(F.count(F.when(newer, 1)).alias("changed_files"), F.max("changed_at").alias("last_change_at")))
+    changed = F.coalesce("changed_files", F.lit(0)).cast("bigint")
+    return (known.join(files, key, "left").filter(F.col("run_id").isNull() | (changed > 0))
+            .select(*key, F.when(F.col("run_id").isNull(), "never_run").otherwise("changed").alias("reason"),
+                    "run_id", "started_at", changed.alias("changed_files"), "last_change_at"))

@@ -15,6 +15,7 @@ from stubwise.operators import (attempts, catalogs, edits, graph, history, impor
 from stubwise.plans import current
 from stubwise.plans.workspace import workspace
 from stubwise.session import checkpoint_dir
+from stubwise.sources import corpus
 from stubwise.streaming import streams
 
 
@@ -321,6 +322,23 @@ def plan_execution_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           attempts.implementation_outcomes(ws.attempts))
 
 
+def attempt_log_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attempt: the error lines of its log, counted by kind."""
+    return attempts.attempt_log_errors(workspace(spark, tables_dir).attempts)
+
+
+def attempt_suite_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attempt: whether its library's test suite was fixed or broken around it."""
+    ws = workspace(spark, tables_dir)
+    return attempts.attempt_suite_effect(ws.attempts, ws.test_logs)
+
+
+def implementation_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per library directory: tokens and time spent, and stub functions removed."""
+    return attempts.implementation_cost(workspace(spark, tables_dir).attempts,
+                                        attempt_effects(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- edits and rescans
 
 def edit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,6 +437,31 @@ def attempt_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.attempt_effects(current.edit_changes(ws), ws.attempts)
 
 
+def existing_implementations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending stubs that a file of the same name elsewhere already implements."""
+    c = workspace(spark, tables_dir).current
+    return catalogs.existing_implementations(c.nodes, c.source_files, c.stubs)
+
+
+def stub_test_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pending stub: the tests of its library that mention it."""
+    c = workspace(spark, tables_dir).current
+    return catalogs.stub_test_coverage(c.nodes, c.test_files, c.stubs, c.owners)
+
+
+def stub_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pending stub: when it first appeared and how long it has been pending."""
+    ws = workspace(spark, tables_dir)
+    return history.stub_age(ws.entries, ws.edits, ws.current.stubs)
+
+
+def suites_to_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Libraries whose latest suite run is missing or older than their files."""
+    ws = workspace(spark, tables_dir)
+    return runs.suites_to_rerun(ws.test_logs, ws.current.libraries,
+                                corpus.path_changes(ws.entries, ws.edits))
+
+
 def stub_changes_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository and UTC day: applied edits and stub functions removed and
     added, computed in one batch pass over the whole edit table."""

@@ -78,6 +78,14 @@ def corpus_apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
                     "origin_id", F.col("ts").alias("updated_at")))
 
 
+def path_changes(entries: DataFrame, edits: DataFrame) -> DataFrame:
+    """When each file last changed (repo, path, changed_at), deleted files included."""
+    last = _latest(_versions(entries, edits), F.struct("ts", "origin_rank", "origin_id"),
+                   ["ts", "op", "is_dir", "modified_at"])
+    at = F.when(F.col("op") == "delete", F.col("ts")).otherwise(F.coalesce("modified_at", "ts"))
+    return last.filter(~F.col("is_dir")).select("repo", "path", at.alias("changed_at"))
+
+
 def decode_sources(tree: DataFrame) -> DataFrame:
     """Strict UTF-8 decode of every '.py' file, with universal newlines.
 
