@@ -104,7 +104,7 @@ def corpus_profile(snapshot: DataFrame, libraries: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_dir"), 1)).alias("dir_rows"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count(F.when(is_file & F.col("path").endswith(".py"), 1)).alias("py_files"),
-        F.count(F.when(is_file & F.col("content").isNull(), 1)).alias("unreadable"),
+        F.count(F.when(F.col("read_status") == "unreadable", 1)).alias("unreadable"),
         F.max("scanned_at").alias("last_scanned_at"))
     libs = libraries.groupBy("repo").agg(F.count(F.lit(1)).alias("libraries"))
     return (stats.join(libs, "repo", "left")

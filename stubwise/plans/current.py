@@ -51,27 +51,38 @@ def import_localization(ws: Workspace) -> DataFrame:
     return rewrite.localize_chain(texts, flags, ws.rules)
 
 
-def rewrite_edits(localized: DataFrame, edited_at, first_edit_id: int) -> DataFrame:
-    """Rewritten texts as file edits (source 'rewrite') for the edit stream.
+#: Edit ids of rewrites start here, above the ids of all other edits.
+FIRST_REWRITE_ID = 1 << 62
 
-    Edit ids are unique and start at ``first_edit_id`` (above every existing
-    edit id), so the edits never collide with earlier ones.
+
+def rewrite_edits(localized: DataFrame, tree: DataFrame) -> DataFrame:
+    """Rewritten texts as file edits (source 'rewrite') of the current tree.
+
+    A rewrite carries the time of the version that it replaces and a greater id,
+    so it follows that version, and any newer edit follows the rewrite, however
+    late it arrives.  The ids depend on the file alone: the same rewrite stored
+    twice is one edit.
     """
+    spread = F.xxhash64("repo", "path").bitwiseAND(F.lit((1 << 61) - 1))
+    edit_id = (F.when(F.col("origin_id") >= FIRST_REWRITE_ID, F.col("origin_id") + 1)
+               .otherwise(F.lit(FIRST_REWRITE_ID) + spread))
     return (localized.filter(F.col("status") == "rewritten")
-            .select((F.lit(first_edit_id) + F.monotonically_increasing_id()).alias("edit_id"),
-                    "repo", "path",
-                    F.lit("modify").alias("op"), F.lit(edited_at).cast("timestamp").alias("edited_at"),
-                    F.lit(edited_at).cast("timestamp").alias("received_at"),
+            .join(tree.select("repo", "path", "origin_id", "updated_at"), ["repo", "path"])
+            .select(edit_id.alias("edit_id"), "repo", "path", F.lit("modify").alias("op"),
+                    F.col("updated_at").alias("edited_at"), F.col("updated_at").alias("received_at"),
                     F.lit(None).cast("bigint").alias("attempt_id"), F.lit("rewrite").alias("source"),
                     F.encode("text", "UTF-8").alias("content")))
 
 
 class Plan:
-    """The planning run over the current tree, its parts kept for writing."""
+    """The planning run over the current tree, its parts kept for writing.
+
+    ``localized`` is the written output of :func:`import_localization`, if any.
+    """
 
-    def __init__(self, ws: Workspace):
+    def __init__(self, ws: Workspace, localized: DataFrame | None = None):
         c = ws.current
-        self.localized = materialize(import_localization(ws))
+        self.localized = materialize(import_localization(ws)) if localized is None else localized
         changed = self.localized.filter(F.col("text") != F.col("original"))
         rewritten = changed.select("repo", "path", "text", F.lit("ok").alias("read_status"))
         after = (c.nodes.join(rewritten.select("repo", "path"), ["repo", "path"], "left_anti")
@@ -85,9 +96,8 @@ class Plan:
         self.batches = planning.work_batches(items, self.order)
 
     def cut_files(self) -> DataFrame:
-        """Per repository, the files whose dependencies were cut."""
-        return (self.broken.filter("removed").select("repo", "path").distinct()
-                .groupBy("repo").agg(F.array_sort(F.collect_list("path")).alias("cut_files")))
+        """The files whose dependencies were cut."""
+        return self.broken.filter("removed").select("repo", "path").distinct()
 
 
 def suite_evaluation(ws: Workspace) -> DataFrame:

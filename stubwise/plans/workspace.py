@@ -24,12 +24,14 @@ class CorpusState:
 
     ``base`` is an earlier state whose parse can be reused: files whose
     version is unchanged (``origin`` 'scan' in the tree) take their syntax
-    facts from it, and only edited files are parsed again.
+    facts from it, and only edited files are parsed again, from the bytes in
+    ``edits``.
     """
 
-    def __init__(self, tree: DataFrame, base: CorpusState | None = None):
+    def __init__(self, tree: DataFrame, base: CorpusState | None = None, edits: DataFrame | None = None):
         self.tree = tree
         self.base = base
+        self.edits = edits
 
     @cached_property
     def libraries(self) -> DataFrame:
@@ -58,12 +60,14 @@ class CorpusState:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        if self.base is None or "origin" not in self.tree.columns:
+        if self.base is None or self.edits is None:
             return materialize(syntax.parse_syntax_nodes(self.decoded))
         scanned = self.tree.filter(F.col("origin") == "scan").select("repo", "path")
-        edited = self.tree.filter(F.col("origin") == "edit").select("repo", "path")
+        edited = self.tree.filter(F.col("origin") == "edit").select(F.col("origin_id").alias("edit_id"))
         kept = self.base.nodes.join(scanned, ["repo", "path"], "left_semi")
-        fresh = syntax.parse_syntax_nodes(self.decoded.join(edited, ["repo", "path"], "left_semi"))
+        files = (self.edits.select("edit_id", "repo", "path", F.lit(False).alias("is_dir"), "content")
+                 .join(edited, "edit_id", "left_semi").dropDuplicates(["edit_id"]))
+        fresh = syntax.parse_syntax_nodes(corpus.decode_sources(files))
         return materialize(kept.unionByName(fresh))
 
     @cached_property
@@ -144,11 +148,15 @@ class CorpusState:
 
 
 class Workspace:
-    """Input tables of a folder plus the scanned and the current corpus."""
+    """Input tables of a folder plus the scanned and the current corpus.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``rewrites`` holds further edits, stored by the import rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, rewrites: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.rewrites = rewrites
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.tables_dir, name)
@@ -159,7 +167,8 @@ class Workspace:
 
     @cached_property
     def edits(self) -> DataFrame:
-        return self.table("file_edits")
+        edits = self.table("file_edits")
+        return edits if self.rewrites is None else edits.unionByName(self.rewrites)
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -187,7 +196,7 @@ class Workspace:
 
     @cached_property
     def current(self) -> CorpusState:
-        return CorpusState(self.current_tree, base=self.scanned)
+        return CorpusState(self.current_tree, base=self.scanned, edits=self.edits)
 
 
 _LOCK = threading.Lock()

@@ -23,7 +23,7 @@ TREE_COLUMNS = ("repo", "path", "is_dir", "content", "size_bytes", "modified_at"
 
 def _read_status() -> F.Column:
     return (F.when(F.col("is_dir"), "dir")
-            .when(F.col("content").isNull(), "unreadable").otherwise("ok"))
+            .when(F.col("content").isNull(), "unreadable").otherwise("ok").alias("read_status"))
 
 
 def _latest(df: DataFrame, order: F.Column, cols: list[str]) -> DataFrame:
@@ -34,9 +34,9 @@ def _latest(df: DataFrame, order: F.Column, cols: list[str]) -> DataFrame:
 
 def corpus_snapshot(entries: DataFrame) -> DataFrame:
     """One row per (repo, path): its latest scan (ties to the greater entry_id)."""
-    latest = _latest(entries, F.struct("scanned_at", "entry_id"),
-                     ["scanned_at", "entry_id", "is_dir", "content", "size_bytes", "modified_at"])
-    return latest.withColumn("read_status", _read_status()).select(*SNAPSHOT_COLUMNS)
+    # The status is taken before the merge, so it can be had without the bytes.
+    return _latest(entries.select("*", _read_status()), F.struct("scanned_at", "entry_id"),
+                   [n for n in SNAPSHOT_COLUMNS if n not in ("repo", "path")]).select(*SNAPSHOT_COLUMNS)
 
 
 def unreadable_entries(entries: DataFrame, snapshot: DataFrame) -> DataFrame:

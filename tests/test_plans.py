@@ -7,6 +7,7 @@ import contextlib
 import io
 import os
 import random
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -43,6 +44,15 @@ def test_no_pair_joins_or_row_udfs(spark, name):
         assert bad not in plan, (name, bad)
 
 
+@pytest.mark.parametrize("name", ["corpus_profile", "edit_conflicts", "rescan_changes", "suites_to_rerun",
+                                  "attempt_log_errors", "attempt_suite_effect", "implementation_cost"])
+def test_wide_columns_are_never_shuffled(spark, name):
+    """File bytes, logs and captured output stay where they are read."""
+    details = _plan(getattr(q, name)(spark, data_dir("sf0.001"))).split("\n\n")
+    moved = [d for d in details if re.match(r"\(\d+\) Exchange", d)]
+    assert moved and not [d for d in moved if re.search(r"\b(content|log|stdout|stderr)#", d)]
+
+
 def test_filters_reach_the_scan(spark):
     plan = _plan(q.module_names(spark, data_dir("sf0.001")))
     assert "StringEndsWith(path,.py)" in plan
