@@ -6,10 +6,11 @@ it never followed there, an escape probability is paid and the next shorter
 context is asked, in which the bytes already ruled out are excluded.  The sum
 over a text is its log probability.
 
-Every training text is counted, in Spark.  A node of the trie is kept if at
-least one in 2^21 positions of the corpus passes it, so each depth has at most
-2^21 nodes whatever the corpus, and the trie can be sent to every task; what a
-node lost that way counts towards its escape.
+Every training text is counted, in Spark, and every node of the trie is kept.
+The table of nodes grows with the corpus.  The probabilities of its most
+frequent byte strings are sent to every task, which settles most bytes of a
+text; the other strings are priced once each, next to their part of the trie,
+and joined.
 
 Texts are read as their words, joined by one space and closed by a line feed,
 with A-Z in lower case.
@@ -29,8 +30,9 @@ from stubwise.llm.texts import fold, share, shared, table
 from stubwise.session import materialize, ship_package
 
 DEPTH = 4
-KEPT_SHARE = 2.0 ** -21
-FREQUENT_SHARE = 2.0 ** -20
+SHORT = 3
+FREQUENT_STRING = 2.0 ** -21
+FREQUENT_WORD = 2.0 ** -20
 BLOCK = 1 << 22
 END = b"\n"
 
@@ -82,18 +84,13 @@ class Trie:
             which = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
             total = np.bincount(which, counts, len(first))
             kinds = np.bincount(which, minlength=len(first))
-            seen = total
-            if k:
-                at = self.strings[k - 1].find(context)
-                seen = np.where(at >= 0, previous[at], total)
-            escape = kinds + np.maximum(seen - total, 0)
-            self.own.append((np.log10(total + escape), np.log10(escape)))
+            self.own.append((np.log10(total + kinds), np.log10(kinds)))
             if k:
                 # The next shorter context without the bytes that followed here.
                 shorter = self.contexts[k - 1].find(low(context, k - 1))
                 ruled_out = np.bincount(which, previous[self.strings[k - 1].find(low(keys, k))], len(first))
                 rest = np.maximum(totals[shorter] - ruled_out, 0)
-                missing = np.maximum(escapes[shorter] - kinds, 1)
+                missing = np.maximum(variety[shorter] - kinds, 1)
                 self.below.append((np.log10(rest + missing), np.log10(missing)))
             else:
                 self.below.append((np.zeros(len(first)), np.zeros(len(first))))
@@ -101,7 +98,7 @@ class Trie:
             self.strings.append(Index(keys))
             self.contexts.append(Index(context))
             self.log_count.append(np.log10(counts))
-            previous, totals, escapes = counts, total, escape
+            previous, totals, variety = counts, total, kinds
         top = self.contexts[-1].find(self.strings[-1].keys >> np.uint64(8))
         self.direct = self.log_count[-1] - self.own[-1][0][top]
 
@@ -152,7 +149,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.
         size, start = 0, 0
         values = batch.column(column).to_pylist()
         for i, value in enumerate(values):
-            size += len(value or "")
+            size += len(value or "") + 1
             if size >= BLOCK or i == len(values) - 1:
                 yield (batch.slice(start, i + 1 - start),
                        [(v or "").encode("utf-8", "surrogatepass").lower().split() for v in values[start:i + 1]])
@@ -192,14 +189,48 @@ def count_corpus(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def build_trie(strings: DataFrame, n_bytes: int) -> Trie:
-    """The trie over counted strings (key, n) of a corpus of ``n_bytes`` bytes."""
-    levels = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND(
-        F.lit((1 << (8 * (k + 1))) - 1)).alias("key")) for k in range(DEPTH + 1)]))
-    nodes = (strings.select(levels.alias("s"), "n").groupBy("s.k", "s.key").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= n_bytes * KEPT_SHARE)).toPandas()
-    keys, counts, level = (nodes[c].to_numpy() for c in ("key", "n", "k"))
-    return Trie([(keys[level == k].astype(np.uint64), counts[level == k]) for k in range(DEPTH + 1)])
+def frequent_strings(strings: DataFrame, n_bytes: int) -> tuple[Index, np.ndarray]:
+    """The strings (key, n) that end at one in 2^21 of ``n_bytes`` positions or
+    more, and the log10 probability of their last byte."""
+    context = F.shiftright("key", 8)
+    around = strings.groupBy(context.alias("context")).agg((F.sum("n") + F.count(F.lit(1))).alias("whole"))
+    found = (strings.filter(F.col("n") >= n_bytes * FREQUENT_STRING).withColumn("context", context)
+             .join(around, "context").select("key", "n", "whole").toPandas().sort_values("key"))
+    n, whole = (found[c].to_numpy().astype(float) for c in ("n", "whole"))
+    return Index(found["key"].to_numpy().astype(np.uint64)), np.log10(n) - np.log10(whole)
+
+
+def price_strings(asked: DataFrame, strings: DataFrame) -> DataFrame:
+    """Rows (key, log) with the log10 probability of the last byte of each
+    string in ``asked`` (key), under the trie of all ``strings`` (key, n).
+
+    A string is priced from the nodes that share the last SHORT bytes of its
+    context, so these are brought together.  The strings of up to SHORT bytes,
+    whose number depends on the alphabet, are sent along.
+    """
+    short = strings.groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * SHORT)) - 1)).alias("key")).agg(
+        F.sum("n").alias("n")).toPandas()
+    handle = share(strings.sparkSession, (short["key"].to_numpy().astype(np.uint64), short["n"].to_numpy().astype(float)))
+
+    def level(keys: np.ndarray, counts: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        found, which = np.unique(low(keys, n_bytes), return_inverse=True)
+        return found, np.bincount(which, counts, len(found))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column("key").to_numpy().astype(np.uint64), b.column("n").to_numpy()) for b in batches]
+        if not parts:
+            return
+        keys, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+        wanted, keys, n = keys[n == 0], keys[n > 0], n[n > 0]
+        if len(wanted):
+            trie = Trie([level(*shared(handle), k + 1) for k in range(SHORT)]
+                        + [level(keys, n, k + 1) for k in range(SHORT, DEPTH + 1)])
+            yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(trie.score(wanted))],
+                                             names=["key", "log"])
+
+    together = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * SHORT)) - 1))
+    return (strings.select("key", "n").unionAll(asked.select("key", F.lit(0).cast("long").alias("n")))
+            .repartition(together).mapInArrow(price, "key long, log double"))
 
 
 def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -211,8 +242,8 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
     * ``train_tokens``: tokens in ``training``.
     * ``base_score``: log10 probability under smoothed word frequencies.
 
-    Frequent words (one in 2^20 tokens or more, so at most 2^20 of them) are
-    looked up in each task; the others are joined.  A null text counts as
+    Frequent words (one in 2^20 tokens or more) and byte strings are looked up
+    in each task; the others are joined.  A null text counts as
     empty, repeated rows are scored alike, and with nothing to learn from
     every byte has the same probability.
     """
@@ -221,51 +252,67 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
     size = {r["kind"]: r for r in counts.groupBy("kind").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
     total, distinct = (size[0]["n"], size[0]["distinct"]) if size else (0, 0)
-    trie = build_trie(counts.filter("kind = 1").select("key", "n"), size[1]["n"] if size else 0)
+    strings = counts.filter("kind = 1").select("key", "n")
+    usual, log_p = frequent_strings(strings, size[1]["n"] if size else 0)
     words = counts.filter("kind = 0").select("key", F.col("n").alias("c"))
-    often = words.filter(F.col("c") >= total * FREQUENT_SHARE).toPandas()
+    often = words.filter(F.col("c") >= total * FREQUENT_WORD).toPandas()
     order = np.argsort(often["key"].to_numpy().astype(np.int64).view(np.uint64))
     frequent = Index(often["key"].to_numpy().astype(np.int64).view(np.uint64)[order])
     log_c = np.log10(often["c"].to_numpy().astype(float)[order] + 0.1)
-    handle = share(df.sparkSession, (trie, frequent, log_c))
+    handle = share(df.sparkSession, (usual, log_p, frequent, log_c))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent, log_c = shared(handle)
+        usual, log_p, frequent, log_c = shared(handle)
         for rows, found in blocks(batches, "text"):
             grams, sizes = packed([b" ".join(w) for w in found])
             ends = np.cumsum(sizes)
-            logs = np.add.reduceat(trie.score(grams), ends - sizes)
+            at = usual.find(grams)
+            settled = at >= 0
+            logs = np.zeros(len(grams))
+            logs[settled] = log_p[at[settled]]
+            logs = np.add.reduceat(logs, ends - sizes)
+            # Text and string in one number: a block has fewer than 2^24 texts.
+            left = np.repeat(np.arange(len(found), dtype=np.uint64), sizes)[~settled] << np.uint64(40) | grams[~settled]
+            left, times = np.unique(left, return_counts=True)
             hashes, n, owner = tally([Counter([*w, END]) for w in found])
             at = frequent.find(hashes)
             known = at >= 0
             base = np.bincount(owner[known], n[known] * log_c[at[known]], len(found))
             seen = np.bincount(owner[known], n[known], len(found)).astype(np.int64)
             row = rows.column("row").to_numpy()
-            # One row for the text, then one for each of its rarer words.
-            rare, none = int((~known).sum()), np.zeros(len(found), np.int64)
+            # One row for the text, then one for each of its rarer words and byte strings.
+            rare = int((~known).sum())
+            rest = np.zeros(rare + len(left), np.int64)
             columns = {
-                "row": np.concatenate([row, row[owner[~known]]]),
+                "row": np.concatenate([row, row[owner[~known]], row[(left >> np.uint64(40)).astype(np.int64)]]),
+                "kind": np.repeat(np.array([0, 1], np.int32), [len(found) + rare, len(left)]),
                 # The text's own row counts no word, so any key will do; spread them.
-                "word": np.concatenate([row ^ np.arange(len(row)), hashes[~known].view(np.int64)]),
-                "copies": np.concatenate([none + 1, np.zeros(rare, np.int64)]),
-                "n": np.concatenate([none, n[~known]]),
-                "tokens": np.concatenate([[len(w) + 1 for w in found], np.zeros(rare, np.int64)]).astype(np.int64),
-                "known": np.concatenate([seen, np.zeros(rare, np.int64)]),
-                "base": np.concatenate([base, np.zeros(rare)]),
-                "score": np.concatenate([logs, np.zeros(rare)]),
+                "key": np.concatenate([row ^ np.arange(len(row)), hashes[~known].view(np.int64),
+                                       low(left, DEPTH + 1).view(np.int64)]),
+                "copies": np.concatenate([np.ones(len(found), np.int64), rest]),
+                "n": np.concatenate([np.zeros(len(found), np.int64), n[~known], times]),
+                "tokens": np.concatenate([[len(w) + 1 for w in found], rest]).astype(np.int64),
+                "known": np.concatenate([seen, rest]),
+                "base": np.concatenate([base, rest.astype(float)]),
+                "score": np.concatenate([logs, rest.astype(float)]),
             }
             yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
     # Scores depend on the text alone, so its hash names the row and copies
     # are averaged.
     keyed = df.withColumn("_row", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    parts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text")).mapInArrow(
-        score, "row long, word long, copies long, n long, tokens long, known long, base double, score double")
-    found = F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)
-    sums = (parts.join(words, F.col("word") == F.col("key"), "left").groupBy("row").agg(
-        F.sum("copies").alias("copies"), F.sum("score").alias("score"), F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + found).alias("n_known"),
-        F.sum(F.col("base") + F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.1)).alias("_base"))
+    parts = materialize(keyed.select(F.col("_row").alias("row"), F.col(text).alias("text")).mapInArrow(
+        score, "row long, kind int, key long, copies long, n long, tokens long, known long, base double, score double"))
+    asked = parts.filter("kind = 1").select("key").distinct()
+    learned = words.select(F.lit(0).alias("kind"), "key", F.log10(F.col("c") + 0.1).alias("log")).unionAll(
+        price_strings(asked, strings).select(F.lit(1).alias("kind"), "key", "log"))
+    word = F.col("kind") == 0
+    sums = (parts.join(learned, ["kind", "key"], "left").groupBy("row").agg(
+        F.sum("copies").alias("copies"), F.sum("tokens").alias("n_tokens"),
+        F.sum(F.col("score") + F.when(word, 0.0).otherwise(F.col("n") * F.col("log"))).alias("score"),
+        F.sum(F.col("known") + F.when(word & F.col("log").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + F.when(word, F.col("n") * F.coalesce("log", F.log10(F.lit(0.1)))).otherwise(0.0))
+        .alias("_base"))
         .select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("score", "_base")],
                 *[F.expr(f"{c} div copies").alias(c) for c in ("n_tokens", "n_known")]))
     norm = F.log10(F.lit(total + 0.1 * (distinct + 1)))

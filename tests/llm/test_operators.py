@@ -146,6 +146,18 @@ def test_scores_of_odd_texts(odd):
     assert ppm.score_texts(odd, odd.limit(0)).filter("n_known > 0").count() == 0
 
 
+def test_rare_strings_keep_their_contexts(spark):
+    draw = random.Random(8)
+    usual = [prose(draw, 20000) for _ in range(50)]  # over 4 million bytes
+    rare = ["zyxo qaprivu", "zyxa qaprivo w1", "ñandú qaprivu"]
+    grams, _ = ppm.packed([t.encode() for t in usual + rare[:2]])
+    trie = ppm.Trie([np.unique(ppm.low(grams, k + 1), return_counts=True) for k in range(ppm.DEPTH + 1)])
+    docs = spark.createDataFrame(list(enumerate(rare + usual)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ppm.score_texts(docs, docs.filter("doc_id <> 2")).collect()}
+    for i, text in enumerate(rare + usual[:2]):
+        assert got[i] == pytest.approx(trie.score(ppm.packed([text.encode()])[0]).sum())
+
+
 def test_contamination(spark, odd):
     draw = random.Random(6)
     items = [prose(draw, n) for n in (15, 40, 60)] + ["two words", None, ""]
