@@ -13,7 +13,7 @@ as a whole; copies of one page count as one page.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,26 +34,43 @@ FURNITURE_NAMES = frozenset("""
 
 
 def furniture(element: Element) -> bool:
-    """Whether tag, class, id or role name an element that is no main text."""
-    return element.tag in FURNITURE_TAGS or bool(element.names() & FURNITURE_NAMES)
+    """Whether tag, class or role name an element that is no main text; the
+    page as a whole never is, whatever its class."""
+    return element.tag in FURNITURE_TAGS or element.tag not in ("html", "body") and bool(element.names() & FURNITURE_NAMES)
+
+
+def outermost(root: Element, tag: str, closed: Callable[[Element], bool]) -> list[Element]:
+    """The outermost elements with a tag, outside those that are ``closed``."""
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str):
+            continue
+        if node.tag == tag and (tag == "form" or not furniture(node)):
+            found.append(node)
+        elif not closed(node):
+            todo.extend(reversed(node.children))
+    return found
 
 
 def articles(root: Element) -> list[Element]:
     """The outermost article elements outside furniture, else main elements,
-    else the page itself."""
-    for tag in ("article", "main"):
-        found, todo = [], [root]
-        while todo:
-            node = todo.pop()
-            if isinstance(node, str) or furniture(node):
-                continue
-            if node.tag == tag:
-                found.append(node)
-            else:
-                todo.extend(reversed(node.children))
-        if found:
-            return found
-    return [root]
+    else the page itself.
+
+    What wraps the only articles is no furniture, be it a form or of a telling
+    class; nor is a form that holds all the text of a page.
+    """
+    for closed in (furniture, lambda e: e.tag in FURNITURE_TAGS and e.tag != "form"):
+        for tag in ("article", "main"):
+            found = [a for a in outermost(root, tag, closed) if main_blocks(a)]
+            if found:
+                return found
+    return [root] if main_blocks(root) else outermost(root, "form", furniture) or [root]
+
+
+def main_blocks(article: Element, gone: Container[int] = ()) -> list[str]:
+    """Text blocks of an article without furniture and the elements in ``gone``."""
+    return text_blocks(article, lambda e: id(e) in gone or e is not article and furniture(e))
 
 
 def subtrees(host: str, root: Element) -> list[tuple[Element, int]]:
@@ -106,7 +123,7 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
         rows = []
         for url, page in zip(urls, htmls, strict=True):
             root = parse(page or "")
-            main = "\n".join(b for a in articles(root) for b in text_blocks(a, furniture))
+            main = "\n".join(b for a in articles(root) for b in main_blocks(a))
             rows.append((xxhash.xxh64_intdigest(main.encode("utf-8", "replace")) - (1 << 63),
                          sorted({h for _, h in subtrees(host_of(url), root)})))
         return pd.DataFrame(rows, columns=["page", "hashes"])
@@ -118,8 +135,7 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
             for url, page, template in zip(urls, htmls, templates, strict=True):
                 root, known = parse(page or ""), set(template if template is not None else ())
                 gone = {id(e) for e, h in subtrees(host_of(url), root) if h in known} if known else set()
-                out.append("\n".join(b for a in articles(root) for b in text_blocks(
-                    a, lambda e, gone=gone: id(e) in gone or furniture(e))))
+                out.append("\n".join(b for a in articles(root) for b in main_blocks(a, gone)))
             yield pd.Series(out, dtype=object)
 
     # Pages are named by their content, so that repeated or missing ids do no harm.

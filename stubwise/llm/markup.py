@@ -38,11 +38,11 @@ class Element:
     children: list = field(default_factory=list)
 
     def names(self) -> set[str]:
-        """Words of the class, id and role attributes, in lower case."""
+        """The classes and roles, in lower case."""
         if not self.attributes:
             return set()
         found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(self.attributes)}
-        return set(re.split(r"[^a-z0-9]+", " ".join(found.get(k, "") for k in ("class", "id", "role")).lower())) - {""}
+        return {name for k in ("class", "role") for name in found.get(k, "").lower().split()}
 
 
 def parse(page: str) -> Element:

@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
-from stubwise.llm import (bpe, contamination, licences, main_text, perspectives, ppm, quality, simhash, toxicity,
-                          warc)
+from stubwise.llm import (bpe, contamination, licences, main_text, markup, perspectives, ppm, quality, simhash,
+                          toxicity, warc)
 
 VOCABULARY = [f"w{i}" for i in range(300)]
 DOCS = "doc_id long, text string, extra string"
@@ -189,6 +189,18 @@ def test_site_template_is_removed(spark):
     assert got == {**{i: f"Text {i} & more here" for i in range(12)}, 20: "All rights kept", 21: "", 22: "T\na\nb"}
 
 
+def test_wrappers_and_headings_are_no_furniture():
+    def text(page):
+        return [b for a in main_text.articles(markup.parse(page)) for b in main_text.main_blocks(a)]
+
+    assert text("<body class='sidebar has-sidebar'><p>a</p><div class='sidebar'>b</div></body>") == ["a"]
+    assert text("<body><form><div>a</div><nav>b</nav></form></body>") == ["a"]
+    assert text("<p>b</p><form class='widget'><article><p>a</article></form>") == ["a"]
+    assert text("<article><h2 id='related-work'>a</h2><section id='social-effects'>b</section></article>") == ["a", "b"]
+    assert text("<aside><article>b</article></aside><p>a") == ["a"]
+    assert text("<article class='ad'>b</article><p>a") == ["a"]
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hello"), (1, 2, "bob", None), (1, 3, "ann", "bye"), (2, 0, "system", "x"),
              (3, None, None, "?"), (3, 1, "cy", "ok"), (3, 1, "cy", "ok")]
