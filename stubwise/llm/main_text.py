@@ -1,14 +1,14 @@
 """Main text of web pages, without the template of their site.
 
-Every element outside the article of a page is hashed with all it contains.
-Spark counts on how many different pages of a host each hash occurs; subtrees
-that recur there are the site's template and are deleted.  What is left loses
-the elements whose tag, class or role names them as furniture (menus, adverts,
-forms, comments, ...), because a menu may differ from page to page.
-
-The article itself is never matched against other pages, so an article that is
-mirrored or quoted stays whole.  A page without an article element is matched
-as a whole; copies of one page count as one page.
+The text of a page is that of its article, or of the whole page if it has none.
+Elements whose tag, class or role names them as furniture (menus, adverts,
+forms, comments, ...) are left out.  Every other block in the article is hashed
+with all it contains, and Spark counts on how many different pages of a host
+each hash occurs; blocks that recur there are the site's template and are
+deleted.
+
+Copies of one article count as one page, whatever surrounds them, so an article
+that is mirrored stays whole.
 """
 
 from __future__ import annotations
@@ -73,26 +73,27 @@ def main_blocks(article: Element, gone: Container[int] = ()) -> list[str]:
     return text_blocks(article, lambda e: id(e) in gone or e is not article and furniture(e))
 
 
-def subtrees(host: str, root: Element) -> list[tuple[Element, int]]:
-    """Block elements outside the article with the hash of their host, tag,
-    attributes and everything below them."""
+def subtrees(host: str, article: Element) -> list[tuple[Element, int]]:
+    """Block elements inside an article with the hash of their host, tag,
+    attributes and everything below them; furniture is left out."""
     import xxhash
 
-    content = {id(a) for a in articles(root) if a is not root}
     found, parts = [], {}
-    todo = [(root, False)]
+    todo = [(article, False)]
     while todo:
         node, done = todo.pop()
-        if isinstance(node, str) or id(node) in content:
+        if isinstance(node, str) or node is not article and furniture(node):
             continue
         if not done:
             todo.append((node, True))
             todo.extend((c, False) for c in node.children)
             continue
+        if node is article:
+            continue
         inner = [" ".join(c.split()) if isinstance(c, str) else parts.get(id(c), "*") for c in node.children]
         digest = xxhash.xxh64_hexdigest("\x00".join([host, node.tag, node.attributes, *inner]).encode("utf-8", "replace"))
         parts[id(node)] = digest
-        if node.tag in BLOCKS and node.tag not in ("html", "body", "head", "title"):
+        if node.tag in BLOCKS and node.tag not in ("html", "body"):
             found.append((node, int(digest, 16) - (1 << 63)))
     return found
 
@@ -116,17 +117,20 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """
     ship_package()
 
-    @F.pandas_udf("page long, hashes array<long>")
-    def hashed(urls: pd.Series, htmls: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<hash: long, page: long>>")
+    def hashed(urls: pd.Series, htmls: pd.Series) -> pd.Series:
         import xxhash
 
         rows = []
         for url, page in zip(urls, htmls, strict=True):
-            root = parse(page or "")
-            main = "\n".join(b for a in articles(root) for b in main_blocks(a))
-            rows.append((xxhash.xxh64_intdigest(main.encode("utf-8", "replace")) - (1 << 63),
-                         sorted({h for _, h in subtrees(host_of(url), root)})))
-        return pd.DataFrame(rows, columns=["page", "hashes"])
+            # A block counts once a page, for the article that holds it.
+            owner: dict[int, int] = {}
+            for a in articles(parse(page or "")):
+                main = xxhash.xxh64_intdigest("\n".join(main_blocks(a)).encode("utf-8", "replace")) - (1 << 63)
+                for _, h in subtrees(host_of(url), a):
+                    owner[h] = min(main, owner.get(h, main))
+            rows.append([{"hash": h, "page": p} for h, p in owner.items()])
+        return pd.Series(rows, dtype=object)
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -134,13 +138,14 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
             out = []
             for url, page, template in zip(urls, htmls, templates, strict=True):
                 root, known = parse(page or ""), set(template if template is not None else ())
-                gone = {id(e) for e, h in subtrees(host_of(url), root) if h in known} if known else set()
-                out.append("\n".join(b for a in articles(root) for b in main_blocks(a, gone)))
+                found = articles(root)
+                gone = {id(e) for a in found for e, h in subtrees(host_of(url), a) if h in known} if known else set()
+                out.append("\n".join(b for a in found for b in main_blocks(a, gone)))
             yield pd.Series(out, dtype=object)
 
     # Pages are named by their content, so that repeated or missing ids do no harm.
     keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("key"))
-    seen = keyed.select("key", hashed("url", "html").alias("s")).select("key", "s.page", F.explode("s.hashes").alias("hash"))
+    seen = keyed.select("key", F.explode(hashed("url", "html")).alias("s")).select("key", "s.page", "s.hash")
     template = (seen.select("hash", "page").distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_pages).select("hash"))
     gone = seen.join(template, "hash").groupBy("key").agg(F.collect_set("hash").alias("template"))

@@ -189,6 +189,14 @@ def test_site_template_is_removed(spark):
     assert got == {**{i: f"Text {i} & more here" for i in range(12)}, 20: "All rights kept", 21: "", 22: "T\na\nb"}
 
 
+def test_template_inside_articles_is_removed(spark):
+    pages = [(i, "http://a.example/x", f"<article><p>Text {i}</p><p>Write to us</p></article>") for i in range(12)]
+    # One article on many pages, each with another menu.
+    pages += [(20 + i, "http://b.example/x", f"<ul><li>{i}</ul><article><p>Mirrored<p>text</article>") for i in range(12)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Text {i}" for i in range(12)}, **{20 + i: "Mirrored\ntext" for i in range(12)}}
+
+
 def test_wrappers_and_headings_are_no_furniture():
     def text(page):
         return [b for a in main_text.articles(markup.parse(page)) for b in main_text.main_blocks(a)]
