@@ -9,6 +9,8 @@ of its own.  Only entire candidates match, never parts of them.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
     "copyright holder": "copyright owner", "copyright holders": "copyright owners", "organisation": "organization",
     "merchantibility": "merchantability", "noninfringement": "non infringement", "behaviour": "behavior",
-    "favour": "favor", "v": "version",
+    "favour": "favor", "https": "http", "v": "version",
 }
 
 #: SPDX identifier and the names under which notices cite a licence.
@@ -44,28 +46,25 @@ NAMES = {
 LEADS = ["", "Licensed under", "Released under", "Distributed under", "This work is licensed under",
          "This software is released under", "This project is licensed under", "SPDX-License-Identifier:"]
 
-#: Full texts of the short permissive licences, without their copyright lines.
-TEXTS = {
-    "MIT": """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without
-        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
-        conditions: The above copyright notice and this permission notice shall be included in all copies or
-        substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
-        OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
-        AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR
-        OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
-        WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
-        IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
-        WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
-        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
-        USE OR PERFORMANCE OF THIS SOFTWARE.""",
-}
+
+def full_texts() -> dict[str, list[str]]:
+    """Whole texts of each licence, the usual one without its heading first.
+
+    Each file of ``licence_texts`` has four parts, divided by lines of ``%%``:
+    headings (one a line), the terms, what may follow them, and the notice that
+    the licence gives for source files.  Copyright lines do not matter.
+    """
+    found = {}
+    for file in sorted(files("stubwise.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        headings, terms, rest, notice = (p.strip() for p in f"\n{file.read_text('utf-8')}\n".split("\n%%\n"))
+        whole = [f"{h}\n{terms}\n{r}" for h in ("", *headings.splitlines()) for r in dict.fromkeys(("", rest.partition("\n")[0], rest))]
+        found[file.name.removesuffix(".txt")] = [t for t in (*(whole if terms else ()), notice) if t]
+    return found
+
+
+#: Full texts and source notices, with and without their usual headings.
+FULL_TEXTS = full_texts()
+TEXTS = {licence: texts[0] for licence, texts in FULL_TEXTS.items()}
 
 
 def canonical(text: Column) -> Column:
@@ -82,7 +81,7 @@ def canonical(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """Known licences (licence, text): full texts and one-line notices."""
-    rows = [(licence, text) for licence, text in TEXTS.items()]
+    rows = [(licence, text) for licence, texts in FULL_TEXTS.items() for text in texts]
     rows += [(licence, f"{lead} {name}") for licence, names in NAMES.items() for name in names for lead in LEADS]
     return spark.createDataFrame(rows, "licence string, text string")
 

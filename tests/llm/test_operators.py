@@ -180,6 +180,20 @@ def test_licences(spark):
     assert {(1, "MIT", True), (2, "MIT", False)} <= got and {g[0] for g in got} == {1, 2}
 
 
+def test_whole_licence_texts(spark):
+    bsd = licences.TEXTS["BSD-3-Clause"]
+    docs = [(1, "The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n" + licences.TEXTS["MIT"]), (2, bsd),
+            (3, "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\n\n" + bsd), (4, bsd + " and more")]
+    # The texts as they are handed out with many systems.
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
+             "CC0-1.0": "CC0-1.0"}
+    files = {n: f"/usr/share/common-licenses/{n}" for n in names if os.path.exists(f"/usr/share/common-licenses/{n}")}
+    docs += [(10 + i, open(f, encoding="utf-8").read()) for i, f in enumerate(files.values())]
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id long, text string"), licences.known_licences(spark))
+    assert {(r.doc_id, r.licence) for r in found.filter("line = 0").collect()} == {
+        (1, "MIT"), (2, "BSD-3-Clause"), (3, "BSD-3-Clause"), *((10 + i, names[n]) for i, n in enumerate(files))}
+
+
 def test_site_template_is_removed(spark):
     # No landmarks here: only recurrence tells the footer line from the text.
     pages = [(i, "http://a.example/x", f"<body><p>Text {i} &amp; more<br>here</p><p>All rights kept</p></body>") for i in range(12)]
