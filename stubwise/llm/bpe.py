@@ -54,15 +54,17 @@ class Codec:
             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
     def encode(self, text: Column) -> Column:
-        """Packed ids of a text."""
+        """Packed ids of a text (``ids``) and the bytes they stand for
+        (``raw``), from one function, so that a task holds one tokenizer."""
         codec = self
 
-        @F.pandas_udf("binary")
-        def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            to_ids = codec.encoding().encode_to_numpy
+        @F.pandas_udf("ids binary, raw binary")
+        def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoding = codec.encoding()
             for texts in batches:
-                yield pd.Series([to_ids(t, disallowed_special=()).astype("<u4").tobytes()
-                                 for t in texts], dtype=object)
+                ids = [encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4") for t in texts]
+                yield pd.DataFrame({"ids": [i.tobytes() for i in ids],
+                                    "raw": [encoding.decode_bytes(i.tolist()) for i in ids]}, dtype=object)
 
         return packed(F.coalesce(text, F.lit("")))
 
@@ -130,37 +132,40 @@ def pieces(texts: DataFrame, split: str, chunk: int, overlap: int) -> DataFrame:
             .select("key", "piece", F.array_join("t.text", "").alias("text")))
 
 
-def encode(df: DataFrame, codec: Codec, text: str = "text", ids: str = "ids",
+def encode(df: DataFrame, codec: Codec, text: str = "text", code: str = "code",
            chunk: int = 65536, overlap: int = 1024) -> DataFrame:
-    """Replace column ``text`` by ``ids``, the packed ids of the whole text."""
-    others = [c for c in df.columns if c != text]
+    """Replace column ``text`` by the struct ``code``: the packed ``ids`` of the
+    whole text and the ``raw`` bytes decoded from them, piece by piece."""
+    others = [F.col(c) for c in df.columns if c != text]
     is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
-    whole = df.filter(~is_long).select(*others, codec.encode(F.col(text)).alias(ids))
-    # Equal long rows are cut and encoded once and given back as often as they came.
-    rows = (df.filter(is_long).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-            .withColumn("_key", F.sha2(F.to_json(F.struct(*df.columns)), 256)))
-    cut = pieces(rows.select(F.col("_key").alias("key"), F.col(text).alias("text")),
-                 codec.split, chunk, overlap)
-    packed = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("piece", "ids"))),
-                                      lambda p: F.hex(p["ids"])), "")
-    joined = (cut.repartition("key", "piece").select("key", "piece", codec.encode(F.col("text")).alias("ids"))
-              .groupBy("key").agg(F.unhex(packed).alias("_ids")))
-    long = (rows.drop(text).join(joined, F.col("_key") == F.col("key"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*others, F.col("_ids").alias(ids)))
-    return whole.unionByName(long)
+    whole = df.filter(~is_long).select(*others, codec.encode(F.col(text)).alias(code))
+    # Equal long texts are cut and encoded once.
+    row = F.struct(*others) if others else F.lit(0)
+    rows = df.filter(is_long).select(row.alias("row"), F.col(text).alias("text"), F.sha2(text, 256).alias("key"))
+    cut = pieces(rows.select("key", "text").dropDuplicates(["key"]), codec.split, chunk, overlap)
+
+    def joined(part: str) -> Column:
+        return F.unhex(F.array_join(F.transform("pieces", lambda p: F.hex(p["code"][part])), "")).alias(part)
+
+    codes = (cut.repartition("key", "piece").select("key", "piece", codec.encode(F.col("text")).alias("code"))
+             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("piece", "code"))).alias("pieces"))
+             .select("key", F.struct(joined("ids"), joined("raw")).alias("code")))
+    long = rows.select("row", "key").join(codes, "key")
+    return whole.unionByName(long.select(*[F.col("row")[c].alias(c) for c in df.columns if c != text],
+                                         F.col("code").alias(code)))
 
 
 def tokenized(df: DataFrame, rank_file: str) -> DataFrame:
     """Token count of each text, digest of its packed ids, and digest of the
-    bytes decoded from them; other columns are kept."""
-    codec = Codec(rank_file)
-    encoded = encode(df, codec, ids="_ids")
-    return encoded.withColumns({
-        "n_tokens": (F.length("_ids") / 4).cast("long"),
-        "ids_sha256": F.sha2("_ids", 256),
-        "decoded_sha256": F.sha2(codec.decode(F.col("_ids")), 256),
-    }).drop("_ids")
+    bytes decoded from them; other columns are kept, unless they have one of
+    these names."""
+    new = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    others = [c for c in df.columns if c not in (*new, "text")]
+    code = "_".join(["code", *others])  # a name that no column has
+    encoded = encode(df.select(*others, "text"), Codec(rank_file), code=code)
+    ids, raw = F.col(code)["ids"], F.col(code)["raw"]
+    return encoded.select(*others, (F.length(ids) / 4).cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2(raw, 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

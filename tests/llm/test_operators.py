@@ -73,8 +73,10 @@ def test_bpe_equals_whole_text_encoding(spark, odd):
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] * 2, DOCS).unionByName(odd)
     encoding = codec.encoding()
     for chunk, overlap in ((50, 20), (65536, 1024)):
-        out = bpe.encode(df, codec, chunk=chunk, overlap=overlap).withColumn("raw", codec.decode(F.col("ids")))
-        got = sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist(), bytes(r.raw)) for r in out.collect())
+        out = bpe.encode(df, codec, chunk=chunk, overlap=overlap).select("doc_id", "code.*").withColumn(
+            "again", codec.decode(F.col("ids"))).collect()
+        assert all(r.raw == r.again for r in out)
+        got = sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist(), bytes(r.raw)) for r in out)
         assert got == sorted((str(r.doc_id), encoding.encode_ordinary(r.text or ""), (r.text or "").encode())
                              for r in df.collect())
 
