@@ -18,7 +18,7 @@ of their text.  Such runs are split into single windows, which go through a
 second family of the same kind, so the result is exact.
 
 Arrays sort by digest, not by letters: only equal strings need to be neighbours.
-They travel packed, and a batch sends one entry for all its equal runs, so a
+Arrays and texts travel compressed, and a batch sends one entry for all its equal runs, so a
 passage that a third of all documents share does not pile up in one shard.  The
 number of shards follows the bytes of text.
 
@@ -51,7 +51,7 @@ SHARD_BYTES = 32 << 20
 #: A run of ``count`` windows, the first at byte ``start`` of its document.
 RUN = np.dtype([("digest", "<u8"), ("anchor", "<u8"), ("doc", "<i8"), ("part", "<i8"), ("start", "<u4"),
                 ("count", "<u4")])
-PACKED = "shard int, repeated boolean, " + ", ".join(f"{c} binary" for c in RUN.names)
+PACKED = "shard int, repeated boolean, size int, runs binary"
 SPANS = "doc long, part long, start long, count long, open boolean"
 
 
@@ -106,7 +106,9 @@ def windows(text: bytes, width: int, starts: np.ndarray, counts: np.ndarray) ->
         places = at[i:i + CHUNK]
         found = np.zeros(len(places), RUN)
         both = np.frombuffer(b"".join([digest(text[a:a + width]) for a in places.tolist()]), "<u8").reshape(-1, 2)
-        found["digest"], found["anchor"], found["start"], found["count"] = both[:, 0], both[:, 1], places, 1
+        # 96 bits tell windows apart; the rest would only be more to move.
+        found["digest"], found["anchor"] = both[:, 0], both[:, 1] >> np.uint64(32)
+        found["start"], found["count"] = places, 1
         yield found
 
 
@@ -179,10 +181,24 @@ def merged(found: np.ndarray) -> np.ndarray:
     return out
 
 
+def squeezed(raw: bytes) -> bytes:
+    return pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def restored(raw: bytes, size: int) -> bytes:
+    return pa.decompress(raw, decompressed_size=size, codec="zstd", asbytes=True)
+
+
+@F.pandas_udf("binary")
+def compressed(texts: pd.Series) -> pd.Series:
+    """UTF-8 bytes of a text, compressed."""
+    return pd.Series([squeezed(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
+
+
 def packed(documents: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
     """Pack the runs of some documents by shard.  Equal runs are sent once; the
     repeats among them are known already and go along, spread by document."""
-    schema = pa.schema([("shard", pa.int32()), ("repeated", pa.bool_()), *[(c, pa.binary()) for c in RUN.names]])
+    schema = pa.schema([("shard", pa.int32()), ("repeated", pa.bool_()), ("size", pa.int32()), ("runs", pa.binary())])
 
     def send(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         new, repeats = suffix_array(np.concatenate(found))
@@ -197,7 +213,9 @@ def packed(documents: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBa
             groups = np.split(runs_, starts[1:]) if len(starts) else []
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard[starts]), pa.array([known] * len(starts), pa.bool_()),
-                 *[pa.array([g[c].tobytes() for g in groups], pa.binary()) for c in RUN.names]], schema=schema)
+                 pa.array([len(g) for g in groups], pa.int32()),
+                 pa.array([squeezed(b"".join(g[c].tobytes() for c in RUN.names)) for g in groups], pa.binary())],
+                schema=schema)
 
     waiting, size = [], 0
     for found in documents:
@@ -222,10 +240,11 @@ def indexed(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.Recor
 
     family, waiting, size = Family(), [], 0
     for batch in batches:
-        for known, *columns in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-            found = np.empty(len(columns[0]) // 8, RUN)
-            for name, column in zip(RUN.names, columns, strict=True):
-                found[name] = np.frombuffer(column, RUN[name])
+        for known, n, raw in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            found, raw, at = np.empty(n, RUN), restored(raw, n * RUN.itemsize), 0
+            for name in RUN.names:
+                found[name] = np.frombuffer(raw, RUN[name], n, at)
+                at += n * RUN[name].itemsize
             if known:
                 yield from rows(found, False)
                 continue
@@ -245,17 +264,18 @@ def indexed(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.Recor
 
 def repeated_spans(docs: DataFrame, width: int, shards: int, spans: bool = False) -> DataFrame:
     """Repeats among the windows of ``docs`` (doc, part, text), as runs of window
-    starts.  With ``spans``, only the windows in columns ``starts`` and
-    ``counts`` are compared, one by one."""
+    starts.  With ``spans``, ``docs`` has columns (doc, part, compressed, n_bytes,
+    starts, counts), and only the windows named there are compared, one by one."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             rows = zip(*(c.to_pylist() for c in batch.columns[:2]), range(batch.num_rows), strict=True)
             for doc, part, i in sorted(rows):
-                text = batch.column(2)[i].as_py().encode("utf-8", "surrogatepass")
+                text = batch.column(2)[i].as_py()
                 if spans:
-                    parts = windows(text, width, *(np.array(batch.column(c)[i].as_py(), np.int64) for c in (3, 4)))
+                    text = restored(text, batch.column(3)[i].as_py())
+                    parts = windows(text, width, *(np.array(batch.column(c)[i].as_py(), np.int64) for c in (4, 5)))
                 else:
-                    parts = runs(text, width)
+                    parts = runs(text.encode("utf-8", "surrogatepass"), width)
                 for part_ in parts:
                     part_["doc"], part_["part"] = doc, part
                     yield part_
@@ -268,12 +288,12 @@ def repeated_spans(docs: DataFrame, width: int, shards: int, spans: bool = False
 
 
 def cut(width: int):
-    """UDF: a text without the bytes that the given runs of windows cover."""
+    """UDF: a compressed text without the bytes that the given runs of windows cover."""
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def removed(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.DataFrame:
+    def removed(texts: pd.Series, sizes: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, start, count in zip(texts, starts, counts, strict=True):
-            raw = text.encode("utf-8", "surrogatepass")
+        for text, size, start, count in zip(texts, sizes, starts, counts, strict=True):
+            raw = restored(text, size)
             if start is None:
                 rows.append((0, 0, raw))
                 continue
@@ -302,20 +322,20 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     # The part tells rows of equal id apart; where all ids differ it is not needed.
     part = F.xxhash64(value) if (size.n or 0) > 1 else F.lit(0).cast("long")
     docs = df.select(F.col(doc_id), F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                     part.alias("part"), value.alias("text"))
+                     part.alias("part"), F.octet_length(value).cast("long").alias("n_bytes"), value.alias("text"))
+    moved = docs.withColumn("text", compressed("text"))
 
     def by_document(runs_: DataFrame) -> DataFrame:
         return (runs_.groupBy("doc", "part").agg(F.collect_list(F.struct("start", "count")).alias("r"))
                 .select("doc", "part", F.col("r.start").alias("starts"), F.col("r.count").alias("counts")))
 
-    texts = docs.select("doc", "part", "text")
-    found = materialize(repeated_spans(texts, width, shards))
-    ends = texts.join(by_document(found.filter("open")), ["doc", "part"]).select(
-        "doc", "part", "text", "starts", "counts")
+    found = materialize(repeated_spans(docs.select("doc", "part", "text"), width, shards))
+    ends = moved.join(by_document(found.filter("open")), ["doc", "part"]).select(
+        "doc", "part", "text", "n_bytes", "starts", "counts")
     repeats = found.filter("not open").unionByName(repeated_spans(ends, width, shards, spans=True))
-    result = cut(width)(F.col("text"), F.col("starts"), F.col("counts"))
-    return (docs.join(by_document(repeats), ["doc", "part"], "left")
-            .select(doc_id, F.octet_length("text").cast("long").alias("n_bytes"), result.alias("r"))
+    result = cut(width)(F.col("text"), F.col("n_bytes"), F.col("starts"), F.col("counts"))
+    return (moved.join(by_document(repeats), ["doc", "part"], "left")
+            .select(doc_id, "n_bytes", result.alias("r"))
             .select(doc_id, "n_bytes", "r.n_removed", "r.n_spans", "r.kept"))
 
 
