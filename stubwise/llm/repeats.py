@@ -35,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubwise.llm.texts import table
@@ -189,10 +189,13 @@ def restored(raw: bytes, size: int) -> bytes:
     return pa.decompress(raw, decompressed_size=size, codec="zstd", asbytes=True)
 
 
-@F.pandas_udf("binary")
-def compressed(texts: pd.Series) -> pd.Series:
-    """UTF-8 bytes of a text, compressed."""
-    return pd.Series([squeezed(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
+def compressed(text: str) -> Column:
+    """UTF-8 bytes of a text column, compressed."""
+    @F.pandas_udf("binary")
+    def small(texts: pd.Series) -> pd.Series:
+        return pd.Series([squeezed(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
+
+    return small(text)
 
 
 def packed(documents: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
