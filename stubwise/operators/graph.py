@@ -6,17 +6,23 @@ convergence counts.  Each round's state is materialized
 (:func:`stubwise.session.materialize`) so plans stay short and a lost
 executor cannot lose finished rounds.
 
-* Strongly connected components: trim vertices without an in- or out-edge,
-  propagate the smallest reachable label forward, then walk edges backward
-  from each label's own vertex inside the label; what it reaches is one
+Rounds do not follow the depth of the graph where files form chains.  A file with
+a single way on is passed over, to where that way leads, and as all files do so at
+once, the stretches double: a chain of a thousand files takes ten rounds.
+
+* Strongly connected components: drop what cannot reach a cycle or be reached
+  from one, propagate the smallest reachable label forward, then walk edges
+  backward from each label's own vertex inside the label; what it reaches is one
   component.  Remove it and repeat.
-* Cycle cutting: a file is cut when it is the smallest file of some cycle,
-  found by reachability through files not smaller than it.
-* Levels: longest path to a sink over the kept edges, grown one wave per round.
+* Cycle cutting: the smallest file of each cyclic component is cut, which splits
+  the component; the parts that are still cyclic are searched again.
+* Longest paths: levels, and the times of a work plan.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +30,17 @@ from stubwise.operators.ordering import global_position
 from stubwise.session import LoopState, materialize
 
 
+#: Tables of a growing result that are read in place before they are merged.
+MERGE_EVERY = 16
+
+
+def _merged(parts: list[DataFrame]) -> DataFrame:
+    """One table with the rows of several, so that plans stay short."""
+    if len(parts) == 1:
+        return parts[0]
+    return materialize(reduce(DataFrame.unionByName, parts))
+
+
 def _vertices(vertices: DataFrame) -> DataFrame:
     return vertices.select("repo", "path").distinct()
 
@@ -41,18 +58,30 @@ def _restrict(e: DataFrame, v: DataFrame) -> DataFrame:
 def _propagate_min(lab: DataFrame, e: DataFrame, src: str, dst: str, col: str,
                    loop: LoopState) -> DataFrame:
     """Grow ``col`` (a vertex label) to the smallest value found along edges
-    from ``src`` to ``dst``, until no label changes."""
+    from ``src`` to ``dst``, until no label changes.
+
+    A vertex with a single edge leading to it also asks the vertex ``back``
+    along that way, which moves twice as far back in every round.
+    """
+    single = (e.groupBy("repo", F.col(dst).alias("path")).agg(F.count(F.lit(1)).alias("ways"), F.min(src).alias("back"))
+              .filter("ways = 1").drop("ways"))
+    lab = lab.join(single, ["repo", "path"], "left")
+    steps = e.select("repo", F.col(src).alias("from"), F.col(dst).alias("to"), F.lit(False).alias("far"))
     while True:
-        pushed = (e.join(lab.select("repo", F.col("path").alias(src), F.col(col).alias("cand")),
-                         ["repo", src])
-                  .groupBy("repo", F.col(dst).alias("path")).agg(F.min("cand").alias("cand")))
+        jumps = lab.filter("back is not null").select("repo", F.col("back").alias("from"), F.col("path").alias("to"),
+                                                      F.lit(True).alias("far"))
+        asked = lab.select("repo", F.col("path").alias("from"), F.col(col).alias("cand"),
+                           F.coalesce("back", "path").alias("further"))
+        pushed = (steps.unionByName(jumps).join(asked, ["repo", "from"]).groupBy("repo", F.col("to").alias("path"))
+                  .agg(F.min("cand").alias("cand"), F.min(F.when(F.col("far"), F.col("further"))).alias("further")))
         nxt = (lab.join(pushed, ["repo", "path"], "left")
                .withColumn("changed", F.coalesce(F.col("cand") < F.col(col), F.lit(False)))
-               .withColumn(col, F.least(col, F.coalesce("cand", col))).drop("cand"))
+               .withColumn(col, F.least(col, F.coalesce("cand", col)))
+               .withColumn("back", F.col("further")).drop("cand", "further"))
         lab, seen = loop.keep(nxt, changed=F.count_if(F.col("changed")))
         lab = lab.drop("changed")
         if seen["changed"] == 0:
-            return lab
+            return lab.drop("back")
 
 
 def _color_components(v: DataFrame, e: DataFrame, loop: LoopState):
@@ -71,24 +100,41 @@ def _color_components(v: DataFrame, e: DataFrame, loop: LoopState):
     return lab
 
 
-def _trim(e: DataFrame, n: int, loop: LoopState) -> tuple[DataFrame, int]:
-    """Drop edges that cannot lie on a cycle, because nothing leads to their
-    source or away from their target, until all ``n`` left stay."""
+def _leading_to_cycles(e: DataFrame, src: str, dst: str, n: int, loop: LoopState) -> DataFrame:
+    """Vertices from which a cycle can be reached along edges from ``src`` to ``dst``.
+
+    Edges to vertices without a way on are dropped, and edges to those with a
+    single one follow it.  When a round changes no count, all ``n`` edges left
+    lead on for ever.
+    """
+    ways = e.select("repo", F.col(src).alias("v"), F.col(dst).alias("to"))
     while n:
-        ins = e.select("repo", F.col("dep_path").alias("path")).distinct()
-        outs = e.select("repo", F.col("path").alias("dep_path")).distinct()
-        e, seen = loop.keep(e.join(ins, ["repo", "path"], "left_semi")
-                            .join(outs, ["repo", "dep_path"], "left_semi"), n=F.count(F.lit(1)))
+        onward = (ways.groupBy("repo", F.col("v").alias("to"))
+                  .agg(F.count(F.lit(1)).alias("ways"), F.min("to").alias("next")))
+        ways, seen = loop.keep(
+            ways.join(onward, ["repo", "to"])
+            .select("repo", "v", F.when(F.col("ways") == 1, F.col("next")).otherwise(F.col("to")).alias("to"))
+            .distinct(), n=F.count(F.lit(1)))
         if seen["n"] == n:
             break
         n = seen["n"]
+    return ways.select("repo", "v").distinct()
+
+
+def _trim(e: DataFrame, n: int, loop: LoopState) -> tuple[DataFrame, int]:
+    """The edges (of ``n``) that lie on a cycle or between two, and their number."""
+    for src, dst in (("path", "dep_path"), ("dep_path", "path")):
+        if n:
+            live = _leading_to_cycles(e, src, dst, n, loop).withColumnRenamed("v", dst)
+            e, seen = loop.keep(e.join(live, ["repo", dst], "left_semi"), n=F.count(F.lit(1)))
+            n = seen["n"]
     return e, n
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest path of its strongly connected component.
 
-    Each round trims vertices without an incoming or an outgoing edge (they
+    Each round trims vertices that no cycle leads to or that lead to none (they
     are components of their own), then colors every vertex with the
     smallest vertex that reaches it.  A color's own vertex is the smallest
     of its component, and the component is exactly the vertices of that
@@ -136,40 +182,32 @@ def dependency_cycles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def cut_files(vertices: DataFrame, edges: DataFrame,
               cycles: DataFrame | None = None) -> DataFrame:
-    """Files whose dependencies are dropped so that the graph becomes acyclic.
-
-    Cutting the smallest file of every cyclic component and repeating on
-    what is left cuts exactly the files that are the smallest file of some
-    cycle: v is cut when v reaches itself through files not smaller than v.
-    Cycles lie inside components, so pairs (v, u) "u is reached from v
-    through files >= v" are grown semi-naively along the edges inside each
-    cyclic component; v is cut when (v, v) appears.
+    """Files whose dependencies are dropped so that the graph becomes acyclic:
+    those that are the smallest file of some cycle.
+
+    The smallest file of a cyclic component is one.  All other cycles through it
+    have it as their smallest file too, so it leaves the graph, and the
+    components of what is left are searched in the same way.  Every round splits
+    all components at once and keeps one row per file.
     """
     e = _edges(edges)
     comps = cycles if cycles is not None else dependency_cycles(vertices, e)
-    comps = comps.select("repo", "path", "component")
-    inner = materialize(
-        e.join(comps.withColumnRenamed("component", "c1"), ["repo", "path"])
-        .join(comps.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("c2")),
-              ["repo", "dep_path"])
-        .filter(F.col("c1") == F.col("c2")).select("repo", "path", "dep_path"))
-    loop = LoopState()
-    pairs, seen = loop.keep(inner.filter(F.col("dep_path") >= F.col("path"))
-                            .select("repo", F.col("path").alias("v"), F.col("dep_path").alias("u")),
-                            n=F.count(F.lit(1)))
-    delta = pairs
-    onward = inner.select("repo", F.col("path").alias("u"), F.col("dep_path").alias("w"))
+    found = []
     while True:
+        comps, seen = materialize(comps.select("repo", "path", "component"), n=F.count(F.lit(1)))
         if seen["n"] == 0:
             break
-        step = (delta.join(onward, ["repo", "u"]).filter(F.col("w") >= F.col("v"))
-                .select("repo", "v", F.col("w").alias("u")).distinct()
-                .join(pairs, ["repo", "v", "u"], "left_anti"))
-        delta, seen = loop.keep(step, n=F.count(F.lit(1)))
-        if seen["n"] == 0:
-            break
-        pairs = pairs.unionByName(delta)  # written once, read in place
-    return pairs.filter(F.col("v") == F.col("u")).select("repo", F.col("v").alias("path")).distinct()
+        found.append(comps.filter(F.col("path") == F.col("component")).select("repo", "path"))
+        left = comps.filter(F.col("path") != F.col("component"))
+        e = materialize(
+            e.join(left.withColumnRenamed("component", "c1"), ["repo", "path"])
+            .join(left.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("c2")),
+                  ["repo", "dep_path"])
+            .filter(F.col("c1") == F.col("c2")).select("repo", "path", "dep_path"))
+        comps = dependency_cycles(left, e)
+        if len(found) == MERGE_EVERY:
+            found = [_merged(found)]
+    return _merged(found) if found else _vertices(vertices).limit(0)
 
 
 def break_cycles(vertices: DataFrame, edges: DataFrame,
@@ -185,28 +223,51 @@ def break_cycles(vertices: DataFrame, edges: DataFrame,
             .select("repo", "path", "dep_path", F.coalesce("removed", F.lit(False)).alias("removed")))
 
 
+def longest_paths(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``length`` of the longest path from every vertex, 0 where none starts.
+
+    ``edges`` (repo, path, dep_path, length) must be acyclic.  The state holds, for
+    each vertex, the longest path known so far (without ``dep_path``) and the edges
+    still to follow.  In a round every edge whose target is settled becomes a known
+    path, and one whose target has a single edge left is extended by it.
+    """
+    known = _vertices(vertices).select("repo", "path", F.lit(None).cast("string").alias("dep_path"),
+                                       F.lit(0).cast("bigint").alias("length"))
+    loop = LoopState()
+    open_edges = F.count("dep_path")
+    state, seen = loop.keep(known.unionByName(edges.select(
+        "repo", "path", "dep_path", F.col("length").cast("bigint").alias("length"))), n=open_edges,
+        vertices=F.count_if(F.col("dep_path").isNull()))
+    rounds = seen["vertices"]
+    while seen["n"]:
+        if rounds < 0:
+            raise ValueError("the edges have a cycle")
+        rounds -= 1
+        ahead = state.groupBy("repo", F.col("path").alias("dep_path")).agg(
+            F.max(F.when(F.col("dep_path").isNull(), F.col("length"))).alias("known"),
+            F.count("dep_path").alias("ways"), F.min("dep_path").alias("next"),
+            F.max(F.when(F.col("dep_path").isNotNull(), F.col("length"))).alias("step"))
+        followed = state.filter("dep_path is not null").join(ahead, ["repo", "dep_path"])
+        path = F.when(F.col("ways") < 2, F.struct(F.lit(None).cast("string").alias("dep_path"),
+                                                  (F.col("length") + F.col("known")).alias("length")))
+        edge = (F.when(F.col("ways") == 1, F.struct(F.col("next").alias("dep_path"),
+                                                    (F.col("length") + F.col("step")).alias("length")))
+                .when(F.col("ways") > 1, F.struct("dep_path", "length")))
+        moved = (followed.select("repo", "path", F.explode(F.array_compact(F.array(path, edge))).alias("e"))
+                 .select("repo", "path", "e.dep_path", "e.length"))
+        state, seen = loop.keep(
+            state.filter("dep_path is null").unionByName(moved)
+            .groupBy("repo", "path", "dep_path").agg(F.max("length").alias("length")), n=open_edges)
+    return state.select("repo", "path", "length")
+
+
 def dependency_levels(vertices: DataFrame, kept_edges: DataFrame) -> DataFrame:
     """level 0 without kept dependencies, else one more than the highest one.
 
-    ``kept_edges`` must be acyclic.  Rounds grow the longest-path length one
-    wave at a time; only vertices whose level rose are pushed on.
+    ``kept_edges`` must be acyclic.
     """
-    v = _vertices(vertices)
-    e = materialize(_edges(kept_edges))
-    loop = LoopState()
-    level, size = loop.keep(v.withColumn("level", F.lit(0)).withColumn("rose", F.lit(True)),
-                            n=F.count(F.lit(1)))
-    for _ in range(size["n"] + 1):
-        frontier = level.filter("rose").select("repo", F.col("path").alias("dep_path"), "level")
-        pushed = (e.join(frontier, ["repo", "dep_path"])
-                  .groupBy("repo", "path").agg((F.max("level") + 1).alias("cand")))
-        level, seen = loop.keep(level.join(pushed, ["repo", "path"], "left").select(
-            "repo", "path", F.greatest("level", F.coalesce("cand", "level")).alias("level"),
-            F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("rose")),
-            rose=F.count_if(F.col("rose")))
-        if seen["rose"] == 0:
-            return level.drop("rose")
-    raise ValueError("a level reached the number of files: the kept edges have a cycle")
+    return (longest_paths(_edges(kept_edges).withColumn("length", F.lit(1)), vertices)
+            .select("repo", "path", F.col("length").alias("level")))
 
 
 def topological_order(vertices: DataFrame, broken: DataFrame) -> DataFrame:
@@ -234,19 +295,18 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     # reach(t, s): s reaches t through one or more edges.
     loop = LoopState()
     step = e.select("repo", F.col("dep_path").alias("t"), F.col("path").alias("s")).distinct()
-    reach, seen = loop.keep(step, n=F.count(F.lit(1)))
-    delta = reach
+    delta, seen = loop.keep(step, n=F.count(F.lit(1)))
+    parts = [delta]
     onward = e.select("repo", F.col("path").alias("t"), F.col("dep_path").alias("next"))
-    while True:
-        if seen["n"] == 0:
-            break
+    while seen["n"]:
+        if len(parts) == MERGE_EVERY:
+            parts = [_merged(parts)]
         step = (delta.join(onward, ["repo", "t"])
                 .select("repo", F.col("next").alias("t"), "s").distinct()
-                .join(reach, ["repo", "t", "s"], "left_anti"))
+                .join(reduce(DataFrame.unionByName, parts), ["repo", "t", "s"], "left_anti"))
         delta, seen = loop.keep(step, n=F.count(F.lit(1)))
-        if seen["n"] == 0:
-            break
-        reach = reach.unionByName(delta)  # written once, read in place
+        parts.append(delta)
+    reach = reduce(DataFrame.unionByName, parts)
     upstream = (reach.filter(F.col("s") != F.col("t"))
                 .groupBy("repo", F.col("t").alias("path")).agg(F.count(F.lit(1)).alias("all")))
     return (v.join(direct, ["repo", "path"], "left").join(upstream, ["repo", "path"], "left")
