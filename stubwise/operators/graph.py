@@ -30,6 +30,9 @@ from stubwise.operators.ordering import global_position
 from stubwise.session import LoopState, materialize
 
 
+#: Vertices of a group that is small enough to compare all with all.
+FEW = 16
+
 #: Tables of a growing result that are read in place before they are merged.
 MERGE_EVERY = 16
 
@@ -84,51 +87,92 @@ def _propagate_min(lab: DataFrame, e: DataFrame, src: str, dst: str, col: str,
             return lab.drop("back")
 
 
-def _color_components(v: DataFrame, e: DataFrame, loop: LoopState):
-    """One coloring round: every vertex gets the smallest vertex reaching it
-    (its color); inside each color, the vertices that reach the color's own
-    vertex form that vertex's component.  Returns (labels, resolved count)."""
+def _widest_paths(e: DataFrame, loop: LoopState) -> DataFrame:
+    """Every pair (a, b) with a path from a to b, for groups of few vertices, and
+    the vertex ``low``: the smallest on the path whose smallest is greatest.
+
+    Paths are joined to paths, so their length doubles in each round.
+    """
+    state = {"n": F.count(F.lit(1)), "h": F.bit_xor(F.xxhash64("repo", "a", "b", "low"))}
+    reach, seen = loop.keep(e.select("repo", F.col("path").alias("a"), F.col("dep_path").alias("b"),
+                                     F.least("path", "dep_path").alias("low")), **state)
+    while seen["n"]:
+        onward = reach.select("repo", F.col("a").alias("b"), F.col("b").alias("c"), F.col("low").alias("low2"))
+        longer = reach.join(onward, ["repo", "b"]).select("repo", "a", F.col("c").alias("b"),
+                                                          F.least("low", "low2").alias("low"))
+        before = seen
+        reach, seen = loop.keep(reach.unionByName(longer).groupBy("repo", "a", "b").agg(F.max("low").alias("low")),
+                                **state)
+        if seen == before:
+            break
+    return reach
+
+
+def _color_components(v: DataFrame, e: DataFrame, loop: LoopState) -> tuple[DataFrame, DataFrame | None]:
+    """One coloring round: every vertex gets the smallest vertex reaching it (its
+    color), which no component crosses.
+
+    Colors of few vertices are settled at once, by the pairs that reach each
+    other.  In the others, the vertices that reach the color's own vertex form its
+    component.  Returns the components found and the vertices without one (None
+    when there can't be any).
+    """
     lab = v.select("repo", "path", F.col("path").alias("fwd"))
     lab = _propagate_min(lab, e, "path", "dep_path", "fwd", loop)
-    inside = (e.join(lab.select("repo", "path", F.col("fwd").alias("f1")), ["repo", "path"])
-              .join(lab.select("repo", F.col("path").alias("dep_path"), F.col("fwd").alias("f2")),
-                    ["repo", "dep_path"])
-              .filter(F.col("f1") == F.col("f2")).select("repo", "path", "dep_path"))
-    inside = loop.keep(inside)
-    lab = lab.withColumn("bwd", F.col("path"))
-    lab = _propagate_min(lab, inside, "dep_path", "path", "bwd", loop)
-    return lab
-
-
-def _leading_to_cycles(e: DataFrame, src: str, dst: str, n: int, loop: LoopState) -> DataFrame:
-    """Vertices from which a cycle can be reached along edges from ``src`` to ``dst``.
-
-    Edges to vertices without a way on are dropped, and edges to those with a
-    single one follow it.  When a round changes no count, all ``n`` edges left
-    lead on for ever.
+    sizes = lab.groupBy("repo", "fwd").agg((F.count(F.lit(1)) <= FEW).alias("few"))
+    lab = lab.join(sizes, ["repo", "fwd"])
+    inside, seen = loop.keep(
+        e.join(lab.select("repo", "path", F.col("fwd").alias("f1"), "few"), ["repo", "path"])
+        .join(lab.select("repo", F.col("path").alias("dep_path"), F.col("fwd").alias("f2")), ["repo", "dep_path"])
+        .filter(F.col("f1") == F.col("f2")).select("repo", "path", "dep_path", "few"),
+        many=F.count_if(~F.col("few")))
+    reach = _widest_paths(inside.filter("few"), loop)
+    back = reach.select("repo", F.col("b").alias("a"), F.col("a").alias("b"))
+    mutual = (reach.join(back, ["repo", "a", "b"]).groupBy("repo", F.col("a").alias("path"))
+              .agg(F.min("b").alias("component")))
+    found = (lab.filter("few").join(mutual, ["repo", "path"], "left")
+             .select("repo", "path", F.coalesce("component", "path").alias("component")))
+    if seen["many"] == 0:
+        # A color of many vertices has edges inside, since its own vertex reaches them all.
+        return found, None
+    large = lab.filter("not few").select("repo", "path", "fwd", F.col("path").alias("bwd"))
+    large = _propagate_min(large, inside.filter("not few"), "dep_path", "path", "bwd", loop)
+    own = F.col("fwd") == F.col("bwd")
+    return (found.unionByName(large.filter(own).select("repo", "path", F.col("fwd").alias("component"))),
+            large.filter(~own).select("repo", "path"))
+
+
+def _trim(e: DataFrame, n: int, loop: LoopState) -> tuple[DataFrame, int]:
+    """The edges (of ``n``) that lie on a cycle or between two, and their number.
+
+    Every edge is followed in both directions at once.  Ways to a vertex without a
+    way on are lost, and ways to one with a single way on follow it.  When none is
+    lost any more, all that are left lead on for ever.
     """
-    ways = e.select("repo", F.col(src).alias("v"), F.col(dst).alias("to"))
-    while n:
-        onward = (ways.groupBy("repo", F.col("v").alias("to"))
+    def ways_of(direction: str, src: str, dst: str) -> DataFrame:
+        return e.select("repo", F.lit(direction).alias("direction"), F.col(src).alias("v"), F.col(dst).alias("to"))
+
+    ways = ways_of("down", "path", "dep_path").unionByName(ways_of("up", "dep_path", "path"))
+    trimmed, seen = False, {"left": n}
+    while seen["left"]:
+        onward = (ways.groupBy("repo", "direction", F.col("v").alias("to"))
                   .agg(F.count(F.lit(1)).alias("ways"), F.min("to").alias("next")))
+        to = F.when(F.col("ways") == 1, F.col("next")).when(F.col("ways") > 1, F.col("to"))
         ways, seen = loop.keep(
-            ways.join(onward, ["repo", "to"])
-            .select("repo", "v", F.when(F.col("ways") == 1, F.col("next")).otherwise(F.col("to")).alias("to"))
-            .distinct(), n=F.count(F.lit(1)))
-        if seen["n"] == n:
+            ways.join(onward, ["repo", "direction", "to"], "left").select("repo", "direction", "v", to.alias("to"))
+            .distinct(), lost=F.count_if(F.col("to").isNull()), left=F.count("to"))
+        if seen["lost"] == 0:
             break
-        n = seen["n"]
-    return ways.select("repo", "v").distinct()
-
-
-def _trim(e: DataFrame, n: int, loop: LoopState) -> tuple[DataFrame, int]:
-    """The edges (of ``n``) that lie on a cycle or between two, and their number."""
-    for src, dst in (("path", "dep_path"), ("dep_path", "path")):
-        if n:
-            live = _leading_to_cycles(e, src, dst, n, loop).withColumnRenamed("v", dst)
-            e, seen = loop.keep(e.join(live, ["repo", dst], "left_semi"), n=F.count(F.lit(1)))
-            n = seen["n"]
-    return e, n
+        ways, trimmed = ways.filter("to is not null"), True
+    if not trimmed:
+        return e, n
+    if seen["left"] == 0:
+        return e.limit(0), 0
+    for direction, end in (("down", "dep_path"), ("up", "path")):
+        live = ways.filter(F.col("direction") == direction).select("repo", F.col("v").alias(end)).distinct()
+        e = e.join(live, ["repo", end], "left_semi")
+    e, seen = loop.keep(e, n=F.count(F.lit(1)))
+    return e, seen["n"]
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -156,10 +200,10 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
                     .select("repo", "path", F.col("path").alias("component")))
         if n == 0:
             break
-        labels = _color_components(core, e, loop)
-        done.append(labels.filter(F.col("fwd") == F.col("bwd")).select(
-            "repo", "path", F.col("fwd").alias("component")))
-        v = labels.filter(F.col("fwd") != F.col("bwd")).select("repo", "path")
+        found, v = _color_components(core, e, loop)
+        done.append(found)
+        if v is None:
+            break
         e, seen = loop.keep(_restrict(e, v), n=F.count(F.lit(1)))
         n = seen["n"]
     labels = done[0]
@@ -187,27 +231,33 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
 
     The smallest file of a cyclic component is one.  All other cycles through it
     have it as their smallest file too, so it leaves the graph, and the
-    components of what is left are searched in the same way.  Every round splits
-    all components at once and keeps one row per file.
+    components of what is left are searched in the same way: every round splits
+    all large components at once and keeps one row per file.  In components of few
+    files, a file is cut when the widest path back to itself leads through no
+    smaller one.
     """
     e = _edges(edges)
     comps = cycles if cycles is not None else dependency_cycles(vertices, e)
-    found = []
+    found, small = [], []
     while True:
-        comps, seen = materialize(comps.select("repo", "path", "component"), n=F.count(F.lit(1)))
-        if seen["n"] == 0:
-            break
-        found.append(comps.filter(F.col("path") == F.col("component")).select("repo", "path"))
-        left = comps.filter(F.col("path") != F.col("component"))
-        e = materialize(
-            e.join(left.withColumnRenamed("component", "c1"), ["repo", "path"])
-            .join(left.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("c2")),
+        inside, seen = materialize(
+            e.join(comps.select("repo", "path", F.col("component").alias("c1"), "size"), ["repo", "path"])
+            .join(comps.select("repo", F.col("path").alias("dep_path"), F.col("component").alias("c2")),
                   ["repo", "dep_path"])
-            .filter(F.col("c1") == F.col("c2")).select("repo", "path", "dep_path"))
-        comps = dependency_cycles(left, e)
+            .filter(F.col("c1") == F.col("c2")).select("repo", "path", "dep_path", "c1", "size"),
+            large=F.count_if(F.col("size") > FEW))
+        small.append(inside.filter(F.col("size") <= FEW).select("repo", "path", "dep_path"))
+        if seen["large"] == 0:
+            break
+        large = inside.filter(F.col("size") > FEW)
+        found.append(large.select("repo", F.col("c1").alias("path")).distinct())
+        e = large.filter("path <> c1 and dep_path <> c1").select("repo", "path", "dep_path")
+        comps = dependency_cycles(e.select("repo", "path"), e)
         if len(found) == MERGE_EVERY:
-            found = [_merged(found)]
-    return _merged(found) if found else _vertices(vertices).limit(0)
+            found, small = [_merged(found)], [_merged(small)]
+    reach = _widest_paths(_merged(small), LoopState())
+    found.append(reach.filter("a = b and low = a").select("repo", F.col("a").alias("path")))
+    return _merged(found)
 
 
 def break_cycles(vertices: DataFrame, edges: DataFrame,
