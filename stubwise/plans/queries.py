@@ -416,6 +416,19 @@ def implementation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.Plan(workspace(spark, tables_dir)).batches
 
 
+def plan_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per planned file: earliest start, slack, and whether it holds up its repository's plan."""
+    plan = current.Plan(workspace(spark, tables_dir))
+    return planning.critical_path(plan.batches, plan.broken)
+
+
+def ready_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned files whose dependencies are finished and that may still be tried."""
+    ws = workspace(spark, tables_dir)
+    plan = current.Plan(ws)
+    return planning.ready_batches(plan.batches, plan.broken, ws.attempts)
+
+
 def suite_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per library of the current tree: latest suite run, summary and verdict."""
     return current.suite_evaluation(workspace(spark, tables_dir))

@@ -74,12 +74,13 @@ class _Reader(DataSourceReader):
         self.depth = int(options.get("planningDepth", "3"))
 
     def partitions(self):
-        walk: list[str] = []
-        shallow: list[str] = [self.root]
+        shallow: list[str] = []
         frontier = [self.root]
-        for _ in range(self.depth):
-            if len(walk) + len(frontier) >= self.target:
+        for level in range(max(1, self.depth)):
+            # The folders of several checkouts are no entries, so their root is always split.
+            if len(frontier) >= self.target and (level or not self.per_repo):
                 break
+            shallow.extend(frontier)
             nxt = []
             for d in frontier:
                 try:
@@ -89,11 +90,8 @@ class _Reader(DataSourceReader):
                 for child in children:
                     if child.is_dir(follow_symlinks=False):
                         nxt.append(child.path)
-            shallow.extend(nxt)
             frontier = nxt
-        walk = frontier
-        shallow = [d for d in shallow if d not in set(walk)]
-        units = [("walk", p) for p in walk] + [("list", p) for p in shallow]
+        units = [("walk", p) for p in frontier] + [("list", p) for p in shallow]
         n = max(1, min(self.target, len(units)))
         buckets = [([], []) for _ in range(n)]
         for i, (kind, p) in enumerate(units):

@@ -159,8 +159,8 @@ def test_library_graph_and_test_impact(spark, folder):
 
     links = {(r.repo, r.path, r.test_path) for r in q.tests_for_stub_files(spark, d).collect()}
     ids = defaultdict(set)
-    for repo, lib, library, rel, classes, functions in m.test_catalog():
-        for cls, methods in classes:
+    for repo, lib, _, rel, classes, functions in q.test_catalog(spark, d).collect():
+        for cls, methods in classes.items():
             ids[(repo, lib + "/" + rel)] |= {(lib, f"{rel}::{cls}::{x}") for x in methods}
         ids[(repo, lib + "/" + rel)] |= {(lib, f"{rel}::{x}") for x in functions}
     expected = {(repo, path, tp, lib, tid) for repo, path, tp in links for lib, tid in ids[(repo, tp)]}
