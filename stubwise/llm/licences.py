@@ -67,10 +67,16 @@ FULL_TEXTS = full_texts()
 TEXTS = {licence: texts[0] for licence, texts in FULL_TEXTS.items()}
 
 
+#: A notice that names an owner, at the start of a line: "Copyright (c) 2020 Some One.
+#: All rights reserved."  It ends with the line, or where a sentence or the terms begin.
+NOTICE = (r"(?m)^[^\w\n]*(?i:copyright\b[^\n]*?(?:\(c\)|©|\d{4}|<year>)|\(c\)|©|all rights reserved)[^\n]*?"
+          r"(?:(?<![\s.]\p{L})\.(?=\s+\p{Lu}\p{L}+\s\p{L})|(?=\b(?i:permission is hereby|permission to use|redistribution and use)\b)|$)"
+          r"(?i:\s*all rights reserved\.?)?")
+
+
 def canonical(text: Column) -> Column:
     """Canonical form of a licence text."""
-    # Lines that only name an owner: "Copyright (c) 2020 Some One", "All rights reserved."
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b[^\n]*\d{4}|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    out = F.lower(F.regexp_replace(text, NOTICE, " "))
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     out = F.regexp_replace(out, r" v(?=\d)", " version ")
     for other, usual in SPELLINGS.items():

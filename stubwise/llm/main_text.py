@@ -69,8 +69,11 @@ def articles(root: Element) -> list[Element]:
 
 
 def main_blocks(article: Element, gone: Container[int] = ()) -> list[str]:
-    """Text blocks of an article without furniture and the elements in ``gone``."""
-    return text_blocks(article, lambda e: id(e) in gone or e is not article and furniture(e))
+    """Text blocks of an article without furniture and the elements in ``gone``.
+    A header belongs to an article, but not to a page that has none."""
+    headless = article.tag not in ("article", "main")
+    return text_blocks(article, lambda e: id(e) in gone or e is not article and (
+        furniture(e) or headless and e.tag == "header"))
 
 
 def subtrees(host: str, article: Element) -> list[tuple[Element, int]]:

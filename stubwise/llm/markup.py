@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
+START = re.compile(r"<(?=/?[A-Za-z]|[!?])")
 # Possessive, so an unfinished tag is given up without trying again.
 TAG = re.compile(r"""<!--(?:(?!-->).)*+(?:-->)?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>?""", re.S)
+#: A tag in which quotes mean nothing, for pages whose quotes don't close.
+PLAIN = re.compile(r"""<!--(?:(?!-->).)*+(?:-->)?|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>?""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -48,18 +52,31 @@ class Element:
 def parse(page: str) -> Element:
     """The element tree of a page; never fails."""
     root = Element("")
-    stack, at = [root], 0
+    stack, at, pattern = [root], 0, TAG
+    nested: Counter[str] = Counter()
+
+    def open_(element: Element) -> None:
+        stack.append(element)
+        nested[element.tag] += 1
 
     def close(tags: set[str], limit: set[str]) -> None:
+        if not any(nested[t] for t in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
+                nested.subtract(e.tag for e in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in limit:
                 return
 
     while at < len(page):
-        tag = TAG.search(page, at)
+        start = START.search(page, at)
+        tag = start and pattern.match(page, start.start())
+        if start and not tag:
+            # The rest of the page was searched in vain for the end of this tag.
+            pattern = PLAIN
+            tag = pattern.match(page, start.start())
         end = tag.start() if tag else len(page)
         if end > at:
             stack[-1].children.append(html.unescape(page[at:end]))
@@ -83,9 +100,9 @@ def parse(page: str) -> Element:
             inner = page[at:stop.start() if stop else len(page)]
             element.children.append(html.unescape(inner) if name in ("title", "textarea") else inner)
             at += len(inner)
-            stack.append(element)
+            open_(element)
         elif name not in VOID and not tag[3].endswith("/"):
-            stack.append(element)
+            open_(element)
     return root
 
 
