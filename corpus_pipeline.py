@@ -4,13 +4,17 @@ Each stage takes (spark, docs, tables_dir), where ``docs`` has the columns of
 ``documents``, and returns the documents it keeps; the last returns tokens.
 Between stages the documents are written as a Parquet table, so a lost executor
 or a failed stage never repeats the stages before.
+
+Rows are judged one by one, whatever their ids: different texts with the same id
+or none are different documents, and equal rows are copies.  Further columns come
+back as they were.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubwise.llm.bpe import tokenized
@@ -22,29 +26,50 @@ from stubwise.llm.toxicity import score_documents
 from stubwise.session import materialize
 
 
+def apart(docs: DataFrame, **added: Column) -> DataFrame:
+    """The documents with all further columns in one, so that no name can clash
+    with what an operator or ``added`` adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *[F.col(c).alias(f"c_{c}") for c in others])
+                       .alias("others"), *[column.alias(name) for name, column in added.items()])
+
+
+def together(kept: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo :func:`apart`."""
+    return kept.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others")[f"c_{c}"].alias(c) for c in columns])
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A key that only equal rows share: ids may be missing or repeat."""
+    return F.xxhash64(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    scored = score_documents(docs, table(spark, tables_dir, "labels"))
-    return scored.filter("predicted = 0").select(*docs.columns)
+    scored = score_documents(apart(docs), table(spark, tables_dir, "labels"))
+    return together(scored.filter("predicted = 0"), docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return judge(docs).filter("kept").select(*docs.columns)
+    return together(judge(apart(docs)).filter("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one of least id."""
-    groups = near_duplicates(docs).select(F.col("doc_id").alias("_id"), "component_id")
-    first = groups.filter(F.col("_id").eqNullSafe(F.col("component_id"))).select("_id").distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct("doc_id", row_key(docs).alias("key")).alias("doc_id"), "text")
+    first = near_duplicates(rows).filter("doc_id = component_id").select(F.col("doc_id.key").alias("first")).distinct()
+    kept = apart(docs, key=row_key(docs)).join(first, F.col("key") == F.col("first"), "left_semi")
+    return together(kept.dropDuplicates(["key"]), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = materialize(contaminated(docs, table(spark, tables_dir, "benchmark"))
-                        .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    rows = docs.select(row_key(docs).alias("doc_id"), "text")
+    found = materialize(contaminated(rows, table(spark, tables_dir, "benchmark"))
+                        .select(F.col("doc_id").alias("found")).distinct())
+    kept = apart(docs, key=row_key(docs)).join(found, F.col("key") == F.col("found"), "left_anti")
+    return together(kept, docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
