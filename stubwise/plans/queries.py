@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.operators import (attempts, catalogs, edits, graph, history, imports, libraries,
+from stubwise.operators import (attempts, catalogs, edits, failures, graph, history, imports, libraries,
                                 planning, rewrite, runs, syntax)
 from stubwise.plans import current
 from stubwise.plans.workspace import workspace
@@ -290,6 +290,22 @@ def suite_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.suite_regressions(workspace(spark, tables_dir).test_logs)
 
 
+def regression_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per suite regression: the edits made to the library since its last passing run."""
+    ws = workspace(spark, tables_dir)
+    return failures.regression_suspects(runs.suite_regressions(ws.test_logs), ws.edits)
+
+
+def failing_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single tests that are broken now, with their message and since when."""
+    return failures.failing_tests(workspace(spark, tables_dir).test_logs)
+
+
+def failure_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of all test runs grouped by the pattern of their message."""
+    return failures.failure_groups(workspace(spark, tables_dir).test_logs)
+
+
 def unmatched_test_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose directory is not a library of the scanned corpus."""
     ws = workspace(spark, tables_dir)
