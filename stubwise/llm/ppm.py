@@ -245,7 +245,8 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
     Frequent words (one in 2^20 tokens or more) and byte strings are looked up
     in each task; the others are joined.  A null text counts as
     empty, repeated rows are scored alike, and with nothing to learn from
-    every byte has the same probability.
+    every byte has the same probability.  A column of ``df`` that has one of these
+    names gives way; all others stay, whatever their names.
     """
     ship_package()
     counts = materialize(count_corpus(training))
@@ -300,8 +301,8 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
 
     # Scores depend on the text alone, so its hash names the row and copies
     # are averaged.
-    keyed = df.withColumn("_row", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    parts = materialize(keyed.select(F.col("_row").alias("row"), F.col(text).alias("text")).mapInArrow(
+    named = F.xxhash64(F.coalesce(df[text], F.lit("")))
+    parts = materialize(df.select(named.alias("row"), df[text].alias("text")).mapInArrow(
         score, "row long, kind int, key long, copies long, n long, tokens long, known long, base double, score double"))
     asked = parts.filter("kind = 1").select("key").distinct()
     learned = words.select(F.lit(0).alias("kind"), "key", F.log10(F.col("c") + 0.1).alias("log")).unionAll(
@@ -312,14 +313,14 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
         F.sum(F.col("score") + F.when(word, 0.0).otherwise(F.col("n") * F.col("log"))).alias("score"),
         F.sum(F.col("known") + F.when(word & F.col("log").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.when(word, F.col("n") * F.coalesce("log", F.log10(F.lit(0.1)))).otherwise(0.0))
-        .alias("_base"))
-        .select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("score", "_base")],
+        .alias("base"))
+        .select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("score", "base")],
                 *[F.expr(f"{c} div copies").alias(c) for c in ("n_tokens", "n_known")]))
     norm = F.log10(F.lit(total + 0.1 * (distinct + 1)))
-    return (keyed.drop(text).join(sums, F.col("_row") == F.col("row"))
-            .withColumn("train_tokens", F.lit(total).cast("long"))
-            .withColumn("base_score", F.col("_base") - F.col("n_tokens") * norm)
-            .drop("_row", "row", "_base"))
+    added = {"score": sums["score"], "n_tokens": sums["n_tokens"], "n_known": sums["n_known"],
+             "train_tokens": F.lit(total).cast("long"), "base_score": sums["base"] - sums["n_tokens"] * norm}
+    return df.join(sums, named == sums["row"]).select(
+        *[df[c] for c in df.columns if c != text and c not in added], *[c.alias(name) for name, c in added.items()])
 
 
 def document_scores(spark: SparkSession, tables_dir: str, folds: int = 10) -> DataFrame:
