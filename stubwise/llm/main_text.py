@@ -8,11 +8,14 @@ each hash occurs; blocks that recur there are the site's template and are
 deleted.
 
 Copies of one article count as one page, whatever surrounds them, so an article
-that is mirrored stays whole.
+that is mirrored stays whole.  Versions of one article share most of their lines:
+an article of which more than half recurs says nothing about the template, so its
+paragraphs stay too.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Container, Iterator
 
 import pandas as pd
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stubwise.llm.markup import BLOCKS, Element, parse, text_blocks
 from stubwise.llm.texts import table
-from stubwise.session import ship_package
+from stubwise.session import materialize, ship_package
 
 FURNITURE_TAGS = frozenset("""
     aside button dialog footer form head iframe menu nav noscript script select style svg template textarea title
@@ -76,12 +79,13 @@ def main_blocks(article: Element, gone: Container[int] = ()) -> list[str]:
         furniture(e) or headless and e.tag == "header"))
 
 
-def subtrees(host: str, article: Element) -> list[tuple[Element, int]]:
+def subtrees(host: str, article: Element) -> list[tuple[Element, int, bool]]:
     """Block elements inside an article with the hash of their host, tag,
-    attributes and everything below them; furniture is left out."""
+    attributes and everything below them, and whether they hold a line of text
+    outside the blocks in them; furniture is left out."""
     import xxhash
 
-    found, parts = [], {}
+    found, parts, inline = [], {}, set()
     todo = [(article, False)]
     while todo:
         node, done = todo.pop()
@@ -96,8 +100,11 @@ def subtrees(host: str, article: Element) -> list[tuple[Element, int]]:
         inner = [" ".join(c.split()) if isinstance(c, str) else parts.get(id(c), "*") for c in node.children]
         digest = xxhash.xxh64_hexdigest("\x00".join([host, node.tag, node.attributes, *inner]).encode("utf-8", "replace"))
         parts[id(node)] = digest
-        if node.tag in BLOCKS and node.tag not in ("html", "body"):
-            found.append((node, int(digest, 16) - (1 << 63)))
+        line = any(c.strip() if isinstance(c, str) else id(c) in inline for c in node.children)
+        if node.tag not in BLOCKS:
+            inline.update([id(node)] if line else [])
+        elif node.tag not in ("html", "body"):
+            found.append((node, int(digest, 16) - (1 << 63), line))
     return found
 
 
@@ -115,24 +122,29 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """``pages`` (page_id, url, html) as (page_id, url, text, n_chars).
 
     ``text`` has one line per block, in page order, and is empty for a page
-    without any.  A subtree is template if it occurs on ``min_pages`` different
-    pages of its host.  Repeated rows are extracted alike; null html is empty.
+    without any.  A subtree is template if it occurs in ``min_pages`` different
+    articles of its host, those that mostly consist of such subtrees left out.
+    Repeated rows are extracted alike; null html is empty.
     """
     ship_package()
 
-    @F.pandas_udf("array<struct<hash: long, page: long>>")
+    @F.pandas_udf("array<struct<hash: long, article: long, lines: int, of: int>>")
     def hashed(urls: pd.Series, htmls: pd.Series) -> pd.Series:
         import xxhash
 
         rows = []
         for url, page in zip(urls, htmls, strict=True):
             # A block counts once a page, for the article that holds it.
-            owner: dict[int, int] = {}
+            owner: dict[int, tuple[int, int, int]] = {}
             for a in articles(parse(page or "")):
-                main = xxhash.xxh64_intdigest("\n".join(main_blocks(a)).encode("utf-8", "replace")) - (1 << 63)
-                for _, h in subtrees(host_of(url), a):
-                    owner[h] = min(main, owner.get(h, main))
-            rows.append([{"hash": h, "page": p} for h, p in owner.items()])
+                blocks = main_blocks(a)
+                main = xxhash.xxh64_intdigest("\n".join(blocks).encode("utf-8", "replace")) - (1 << 63)
+                lines: Counter[int] = Counter()
+                for _, h, line in subtrees(host_of(url), a):
+                    lines[h] += line
+                for h, n in lines.items():
+                    owner[h] = min((main, n, len(blocks)), owner.get(h, (main, n, len(blocks))))
+            rows.append([{"hash": h, "article": a, "lines": n, "of": of} for h, (a, n, of) in owner.items()])
         return pd.Series(rows, dtype=object)
 
     @F.pandas_udf("string")
@@ -142,16 +154,23 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
             for url, page, template in zip(urls, htmls, templates, strict=True):
                 root, known = parse(page or ""), set(template if template is not None else ())
                 found = articles(root)
-                gone = {id(e) for a in found for e, h in subtrees(host_of(url), a) if h in known} if known else set()
+                gone = {id(e) for a in found for e, h, _ in subtrees(host_of(url), a) if h in known} if known else set()
                 out.append("\n".join(b for a in found for b in main_blocks(a, gone)))
             yield pd.Series(out, dtype=object)
 
     # Pages are named by their content, so that repeated or missing ids do no harm.
     keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("key"))
-    seen = keyed.select("key", F.explode(hashed("url", "html")).alias("s")).select("key", "s.page", "s.hash")
-    template = (seen.select("hash", "page").distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= min_pages).select("hash"))
-    gone = seen.join(template, "hash").groupBy("key").agg(F.collect_set("hash").alias("template"))
+    seen = materialize(keyed.select("key", F.explode(hashed("url", "html")).alias("s")).select("key", "s.*"))
+
+    def recurring(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages).select("hash")
+
+    blocks = seen.drop("key").distinct()
+    shared = materialize(blocks.join(recurring(blocks), "hash"))
+    versions = shared.groupBy("article").agg((2 * F.sum("lines") > F.max("of")).alias("mostly")).filter("mostly")
+    template = recurring(shared.join(versions, "article", "left_anti"))
+    # Written, so that Spark knows its size when it chooses how to join the pages.
+    gone = materialize(seen.join(template, "hash").groupBy("key").agg(F.collect_set("hash").alias("template")))
     out = keyed.join(gone, "key", "left").select("page_id", "url", text("url", "html", "template").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
 

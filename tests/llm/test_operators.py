@@ -213,6 +213,21 @@ def test_template_inside_articles_is_removed(spark):
     assert got == {**{i: f"Text {i}" for i in range(12)}, **{20 + i: "Mirrored\ntext" for i in range(12)}}
 
 
+def test_versions_of_an_article_keep_their_paragraphs(spark):
+    # Made-up pages: twelve versions of one story and twelve different stories, all with one sign-up line.
+    sign_up = "<p>Get our <b>letter</b></p>"
+    story = "<article><div><p>One</p><p>Two</p><p>Version {}</p><p>Three</p></div>" + sign_up + "</article>"
+    pages = [(i, "http://a.example/x", story.format(i)) for i in range(12)]
+    pages += [(20 + i, "http://a.example/y", f"<article><p>Start {i}</p><p>End {i}</p>{sign_up}</article>") for i in range(12)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"One\nTwo\nVersion {i}\nThree" for i in range(12)},
+                   **{20 + i: f"Start {i}\nEnd {i}" for i in range(12)}}
+
+
+def test_no_pages(spark):
+    assert main_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_wrappers_and_headings_are_no_furniture():
     def text(page):
         return [b for a in main_text.articles(markup.parse(page)) for b in main_text.main_blocks(a)]
