@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.operators import (attempts, catalogs, edits, failures, graph, history, imports, libraries,
-                                planning, rewrite, runs, syntax)
+from stubwise.operators import (attempts, catalogs, edits, failures, graph, history, imports, libraries, moves,
+                                names, planning, rewrite, runs, syntax)
 from stubwise.plans import current
 from stubwise.plans.workspace import workspace
 from stubwise.session import checkpoint_dir
@@ -484,6 +484,24 @@ def stub_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.stub_age(ws.entries, ws.edits, ws.current.stubs)
 
 
+def function_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which function calls which in the current tree, and whether the callee is a stub."""
+    c = workspace(spark, tables_dir).current
+    return names.function_calls(c.names, c.parsed_sources, c.stubs)
+
+
+def broken_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relative imports of the current tree whose module or name is missing."""
+    c = workspace(spark, tables_dir).current
+    return names.broken_imports(c.names, c.tree, c.parsed_sources)
+
+
+def moved_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deleted files that live on under a newer path, perhaps changed a little."""
+    ws = workspace(spark, tables_dir)
+    return moves.moved_files(ws.entries, ws.edits)
+
+
 def suites_to_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Libraries whose latest suite run is missing or older than their files."""
     ws = workspace(spark, tables_dir)

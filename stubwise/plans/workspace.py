@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.operators import catalogs, graph, imports, libraries, planning, syntax
+from stubwise.operators import catalogs, graph, imports, libraries, names, planning, syntax
 from stubwise.session import materialize
 from stubwise.sources import corpus, tables
 
@@ -70,6 +70,10 @@ class CorpusState:
         fresh = syntax.parse_syntax_nodes(corpus.decode_sources(files))
         return materialize(kept.unionByName(fresh))
 
+    @cached_property
+    def names(self) -> DataFrame:
+        return materialize(names.name_facts(self.decoded))
+
     @cached_property
     def parsed(self) -> DataFrame:
         return syntax.parsed_files(self.nodes)

@@ -47,7 +47,8 @@ def unreadable_entries(entries: DataFrame, snapshot: DataFrame) -> DataFrame:
             .join(errors, "entry_id", "left"))
 
 
-def _versions(entries: DataFrame, edits: DataFrame) -> DataFrame:
+def file_versions(entries: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every scan and edit of every path; in order of (ts, origin_rank, origin_id)."""
     scans = entries.select(
         "repo", "path", F.col("scanned_at").alias("ts"), F.lit(0).alias("origin_rank"),
         F.col("entry_id").alias("origin_id"), F.lit("scan").alias("op"), "is_dir", "content",
@@ -69,7 +70,7 @@ def corpus_apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     Since a scan ranks below an edit of the same instant, this is exactly
     "the greatest version by (time, origin, id)".
     """
-    cur = _latest(_versions(entries, edits), F.struct("ts", "origin_rank", "origin_id"),
+    cur = _latest(file_versions(entries, edits), F.struct("ts", "origin_rank", "origin_id"),
                   ["ts", "origin_rank", "origin_id", "op", "is_dir", "content", "size_bytes",
                    "modified_at"])
     return (cur.filter(F.col("op") != "delete")
@@ -80,7 +81,7 @@ def corpus_apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
 
 def path_changes(entries: DataFrame, edits: DataFrame) -> DataFrame:
     """When each file last changed (repo, path, changed_at), deleted files included."""
-    last = _latest(_versions(entries, edits), F.struct("ts", "origin_rank", "origin_id"),
+    last = _latest(file_versions(entries, edits), F.struct("ts", "origin_rank", "origin_id"),
                    ["ts", "op", "is_dir", "modified_at"])
     at = F.when(F.col("op") == "delete", F.col("ts")).otherwise(F.coalesce("modified_at", "ts"))
     return last.filter(~F.col("is_dir")).select("repo", "path", at.alias("changed_at"))
