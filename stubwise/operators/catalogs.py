@@ -188,23 +188,31 @@ def existing_implementations(nodes: DataFrame, source_files: DataFrame, stubs: D
                     F.col("source.repo").alias("source_repo"), F.col("source.path").alias("source_path")))
 
 
-def stub_test_coverage(nodes: DataFrame, test_files: DataFrame, stubs: DataFrame,
-                       owners: DataFrame) -> DataFrame:
-    """Per pending stub, the tests of its library that mention its name.
-
-    Names alone decide, so the stubs of one name in a library share their tests.
-    """
+def test_mentions(nodes: DataFrame, test_files: DataFrame, stubs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Which tests mention which pending stubs of their library: (repo, lib_path,
+    function, path, lineno, test), ``function`` being the stub's name."""
     key = ["repo", "lib_path", "function"]
     owned = stubs.join(owners.select("repo", "path", "lib_path"), ["repo", "path"])
     facts = _facts_of(nodes, test_files)
     tests = (facts.filter((F.col("kind") == "FunctionDef") & F.col("name").startswith("test_"))
-             .select("repo", "path", F.col("node_id").alias("def_id"), "lineno"))
+             .select("repo", "path", F.col("node_id").alias("def_id"), "lineno", F.col("name").alias("test")))
     mentions = (facts.filter(F.col("kind").isin("Name", "Attribute"))
                 .join(owners.select("repo", "path", "lib_path"), ["repo", "path"])
                 .select("repo", "path", "lib_path", F.col("name").alias("function"), "def_ids")
                 .join(owned.select(*key).distinct(), key, "left_semi")
                 .select(*key, "path", F.explode("def_ids").alias("def_id")))
-    counted = (mentions.join(tests, ["repo", "path", "def_id"]).select(*key, "path", "lineno").distinct()
+    return mentions.join(tests, ["repo", "path", "def_id"]).select(*key, "path", "lineno", "test").distinct()
+
+
+def stub_test_coverage(nodes: DataFrame, test_files: DataFrame, stubs: DataFrame,
+                       owners: DataFrame) -> DataFrame:
+    """Per pending stub, the tests of its library that mention its name.
+
+    Names alone decide, so the stubs of one name in a library share their tests.
+    """
+    key = ["repo", "lib_path", "function"]
+    owned = stubs.join(owners.select("repo", "path", "lib_path"), ["repo", "path"])
+    counted = (test_mentions(nodes, test_files, stubs, owners)
                .groupBy(*key, "path").agg(F.count(F.lit(1)).alias("tests"))
                .groupBy(*key).agg(F.sum("tests").alias("tests"), F.count(F.lit(1)).alias("test_files")))
     return (owned.join(counted, key, "left")

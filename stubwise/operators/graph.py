@@ -37,7 +37,7 @@ FEW = 16
 MERGE_EVERY = 16
 
 
-def _merged(parts: list[DataFrame]) -> DataFrame:
+def merged(parts: list[DataFrame]) -> DataFrame:
     """One table with the rows of several, so that plans stay short."""
     if len(parts) == 1:
         return parts[0]
@@ -254,10 +254,10 @@ def cut_files(vertices: DataFrame, edges: DataFrame,
         e = large.filter("path <> c1 and dep_path <> c1").select("repo", "path", "dep_path")
         comps = dependency_cycles(e.select("repo", "path"), e)
         if len(found) == MERGE_EVERY:
-            found, small = [_merged(found)], [_merged(small)]
-    reach = _widest_paths(_merged(small), LoopState())
+            found, small = [merged(found)], [merged(small)]
+    reach = _widest_paths(merged(small), LoopState())
     found.append(reach.filter("a = b and low = a").select("repo", F.col("a").alias("path")))
-    return _merged(found)
+    return merged(found)
 
 
 def break_cycles(vertices: DataFrame, edges: DataFrame,
@@ -350,7 +350,7 @@ def transitive_dependents(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     onward = e.select("repo", F.col("path").alias("t"), F.col("dep_path").alias("next"))
     while seen["n"]:
         if len(parts) == MERGE_EVERY:
-            parts = [_merged(parts)]
+            parts = [merged(parts)]
         step = (delta.join(onward, ["repo", "t"])
                 .select("repo", F.col("next").alias("t"), "s").distinct()
                 .join(reduce(DataFrame.unionByName, parts), ["repo", "t", "s"], "left_anti"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.operators import (attempts, catalogs, edits, failures, graph, history, imports, libraries, moves,
+from stubwise.operators import (attempts, catalogs, covering_tests, edits, failures, graph, history, imports, libraries, moves,
                                 names, planning, rewrite, runs, syntax)
 from stubwise.plans import current
 from stubwise.plans.workspace import workspace
@@ -484,6 +484,12 @@ def stub_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.stub_age(ws.entries, ws.edits, ws.current.stubs)
 
 
+def smallest_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Few tests per library that together mention every pending stub any test mentions."""
+    c = workspace(spark, tables_dir).current
+    return covering_tests.smallest_test_set(catalogs.test_mentions(c.nodes, c.test_files, c.stubs, c.owners))
+
+
 def function_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which function calls which in the current tree, and whether the callee is a stub."""
     c = workspace(spark, tables_dir).current
