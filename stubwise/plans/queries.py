@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubwise.operators import (attempts, catalogs, covering_tests, edits, failures, graph, history, imports, libraries, moves,
-                                names, planning, rewrite, runs, syntax)
+from stubwise.operators import (attempts, catalogs, covering_tests, edits, failures, graph, history, imports,
+                                libraries, moves, names, planning, rewrite, runs, syntax)
 from stubwise.plans import current
 from stubwise.plans.workspace import workspace
 from stubwise.session import checkpoint_dir
