@@ -9,6 +9,9 @@ A document window is compared with benchmark items of its own length in words:
    Every item is filed under all values within three bits of each of its blocks, so
    a join on (length, block, value) finds all fingerprints within 15 bits, while one
    random pair in 25 meets.  Of the pairs 16 to 20 bits apart, most meet too.
+   Pairs further apart, and windows that hold the item's parts in another order, are
+   found by number: a window that is similar enough has at least that share of the
+   item's shingles, and one of the best windows starts with one of them.
 3. The pair counts if the shingles, weighted by how often each occurs, have at
    least the wanted similarity: shared weight over joint weight.
 
@@ -91,6 +94,19 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def crowded(shared: DataFrame, threshold: float) -> DataFrame:
+    """Windows (doc_id, item, n, start) that start with a shingle of the item and hold
+    as many of its shingles as ``threshold`` asks for."""
+    places = F.col("n") - (SHINGLE - 1)
+    # Rounded down a little, so that an inexact product costs no window.
+    least = F.ceil(places * threshold - 1e-6).cast("int")
+    ats = F.col("ats")
+    return (shared.filter(F.col("n") >= SHINGLE).groupBy("doc_id", "item", "n")
+            .agg(F.sort_array(F.collect_set("at")).alias("ats")).filter(F.size("ats") >= least)
+            .select("doc_id", "item", "n", F.explode(F.filter(ats, lambda at, i: F.get(ats, i + least - 1) < at + places))
+                    .alias("start")))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Benchmark items found in documents: (doc_id, item_id, start, n_words,
     similarity), with the best window of each pair; ``start`` counts words
@@ -98,35 +114,52 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> D
     rows give one result."""
     known = (items.select("item_id", words(lower_ascii(F.col("text"))).alias("ws")).filter(F.size("ws") > 0)
              .distinct().withColumn("n", F.size("ws")))
-    known = materialize(known.withColumns({"shingles": shingles(F.col("ws")),
-                                           "print": fingerprint(F.col("ws"))}))
-    spots = known.select("n", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    known = materialize(known.withColumns({"shingles": shingles(F.col("ws")), "print": fingerprint(F.col("ws")),
+                                           "item": F.monotonically_increasing_id()}))
+    spots = known.select("item", "n", F.posexplode("shingles").alias("offset", "shingle"))
     ws = words(lower_ascii(F.col("text")))
     # Items under five words are looked for by runs of their own length.
     short = known.filter(F.col("n") < SHINGLE).select("n").distinct().collect()
     hits = [docs.select("doc_id", F.posexplode(let(ws, runs_of(n))).alias("at", "shingle"))
             for n in [SHINGLE, *(r["n"] for r in short)]]
     hits = reduce(DataFrame.unionByName, hits)
-    starts = materialize(
-        hits.join(spots, "shingle").select("doc_id", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
-        .distinct())
-    # A document is opened once, however many windows it has.
-    wanted = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    windows = (docs.select("doc_id", "text").join(wanted.withColumnRenamed("doc_id", "_id"),
-                                                  F.col("doc_id").eqNullSafe(F.col("_id")))
-               .select("doc_id", F.explode(let(ws, lambda x: F.transform("spans", lambda s: F.struct(
-                   s["start"].alias("start"), F.slice(x, s["start"] + 1, s["n"]).alias("ws"), s["n"].alias("n"))))).alias("w"))
-               .select("doc_id", "w.start", "w.ws", "w.n"))
-    windows = windows.withColumn("print", fingerprint(F.col("ws")))
+    shared = materialize(hits.join(spots, "shingle").select("doc_id", "item", "n", "at", "offset"))
+    starts = shared.select("doc_id", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct()
+
+    def opened(spans: DataFrame, start: Callable[[Column, Column], Column]) -> DataFrame:
+        """The windows (start, n, item) of documents with their words; a document is
+        opened once, however many windows it has."""
+        wanted = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n", "item")).alias("spans"))
+        return (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+                .select("doc_id", F.explode(let(ws, lambda x: F.transform("spans", lambda s: F.struct(
+                    start(x, s).alias("start"), F.slice(x, start(x, s) + 1, s["n"]).alias("ws"), s["n"].alias("n"),
+                    s["item"].alias("item"))))).alias("w"))
+                .select("doc_id", "w.*"))
+
+    windows = (opened(starts.withColumn("item", F.lit(None).cast("bigint")), lambda x, s: s["start"]).drop("item")
+               .withColumn("print", fingerprint(F.col("ws"))))
     prints = known.select("n", F.col("print").alias("item_print")).distinct()
     near = (windows.withColumn("key", F.explode(block_keys(F.col("print"))))
             .join(prints.withColumn("key", F.explode(near_keys(F.col("item_print")))), ["n", "key"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("doc_id", "start", "n", "ws", "item_print").distinct()
-            .join(known.select("item_id", "n", F.col("print").alias("item_print"),
+            .join(known.select("item", "item_id", "n", F.col("print").alias("item_print"),
                                F.col("shingles").alias("item_shingles")), ["n", "item_print"]))
-    scored = near.withColumn("similarity", similarity(shingles(F.col("ws")), F.col("item_shingles")))
-    return (scored.filter(F.col("similarity") >= threshold).groupBy("doc_id", "item_id")
+    columns = ["doc_id", "item", "item_id", "start", "n", "similarity"]
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        score = let(shingles(F.col("ws")), lambda a: similarity(a, F.col("item_shingles")))
+        return pairs.withColumn("similarity", score).select(*columns).filter(F.col("similarity") >= threshold)
+
+    found = materialize(alike(near))
+    # Only pairs that are not found yet are compared window by window.
+    met = found.select(F.col("doc_id").alias("_id"), F.col("item").alias("_item")).distinct()
+    left = crowded(shared, threshold).join(met, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("item") == F.col("_item")),
+                                           "left_anti")
+    # The last window of a document is as long as the others.
+    rest = (opened(left, lambda x, s: F.least(s["start"], F.greatest(F.size(x) - s["n"], F.lit(0))))
+            .join(known.select("item", "item_id", F.col("shingles").alias("item_shingles")), "item"))
+    return (found.unionByName(alike(rest)).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("s"), "n")).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.s")).alias("start"), F.col("best.n").alias("n_words"),
                     "best.similarity"))

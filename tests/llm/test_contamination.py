@@ -35,7 +35,21 @@ def test_recall_against_comparing_all_windows(spark):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
     found = {(r.doc_id, r.item_id) for r in got.collect()}
-    assert found <= expected and len(expected) > 200 and len(found) >= 0.99 * len(expected)
+    assert found == expected and len(expected) > 200
+
+
+def test_parts_in_another_order_and_far_fingerprints(spark, monkeypatch):
+    item = WORDS[:70]
+    changed = [*item[:66], "a", "b", "c", "d"]
+    docs = [(1, WORDS[900:920] + item[35:] + item[:35] + WORDS[930:950]), (2, item[35:] + item[:35]),
+            (3, changed), (4, WORDS[900:920] + item[:50] + WORDS[930:950])]
+    # No two fingerprints are near enough, so only the number of shared shingles is left.
+    monkeypatch.setattr(contamination, "RADIUS", -1)
+    got = contamination.contaminated(
+        spark.createDataFrame([(i, " ".join(x)) for i, x in docs], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.start, round(r.similarity, 3)) for r in got.collect()} == {
+        (1, 20, 0.886), (2, 0, 0.886), (3, 0, 0.886)}
 
 
 def test_few_unlike_fingerprints_meet(spark):
