@@ -38,6 +38,8 @@ RADIUS = 20
 BLOCK_BITS = 16
 #: Bits in which a block of two fingerprints may differ for them to meet.
 BLOCK_RADIUS = 3
+#: Values that document ids are hashed to, to tell which texts may be needed.
+ID_HASHES = 1 << 21
 
 
 def windows_of(ws: Column, size: int = SHINGLE) -> Column:
@@ -107,6 +109,17 @@ def crowded(shared: DataFrame, threshold: float) -> DataFrame:
                     .alias("start")))
 
 
+def narrowed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``docs`` whose id hashes like one of ``ids`` (column _id), so that a join
+    moves few other texts.  The hashes that are sent to all tasks are bounded,
+    however many ids there are."""
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(ID_HASHES))
+
+    places = ids.select(place("_id").alias("_place")).distinct()
+    return docs.join(F.broadcast(places), place("doc_id") == F.col("_place"), "left_semi")
+
+
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Benchmark items found in documents: (doc_id, item_id, start, n_words,
     similarity), with the best window of each pair; ``start`` counts words
@@ -129,8 +142,9 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> D
     def opened(spans: DataFrame, start: Callable[[Column, Column], Column]) -> DataFrame:
         """The windows (start, n, item) of documents with their words; a document is
         opened once, however many windows it has."""
-        wanted = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n", "item")).alias("spans"))
-        return (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+        wanted = materialize(spans.groupBy(F.col("doc_id").alias("_id"))
+                             .agg(F.collect_list(F.struct("start", "n", "item")).alias("spans")))
+        return (narrowed(docs.select("doc_id", "text"), wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
                 .select("doc_id", F.explode(let(ws, lambda x: F.transform("spans", lambda s: F.struct(
                     start(x, s).alias("start"), F.slice(x, start(x, s) + 1, s["n"]).alias("ws"), s["n"].alias("n"),
                     s["item"].alias("item"))))).alias("w"))

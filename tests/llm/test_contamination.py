@@ -60,3 +60,10 @@ def test_few_unlike_fingerprints_meet(spark):
            .join(others.select("other", F.explode(contamination.near_keys(F.col("print"))).alias("key")), "key")
            .select("id", "other").distinct().count())
     assert 0 < met < 0.1 * n * n
+
+
+def test_only_texts_that_may_be_needed_are_moved(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("a b").alias("text"))
+    ids = spark.createDataFrame([(None,), (7,), (19_999,), (30_000,)], "_id long")
+    kept = [r.doc_id for r in contamination.narrowed(docs, ids).collect()]
+    assert {None, 7, 19_999} <= set(kept) and len(kept) < 10
