@@ -74,9 +74,13 @@ NOTICE = (r"(?m)^[^\w\n]*(?i:copyright\b[^\n]*?(?:\(c\)|©|\d{4}|<year>)|\(c\)|
           r"(?i:\s*all rights reserved\.?)?")
 
 
+#: What every such notice has; looking for it takes far less time than for notices.
+NOTICE_SIGN = r"(?i)copyright|\(c\)|©|all rights reserved"
+
+
 def canonical(text: Column) -> Column:
     """Canonical form of a licence text."""
-    out = F.lower(F.regexp_replace(text, NOTICE, " "))
+    out = F.lower(F.when(text.rlike(NOTICE_SIGN), F.regexp_replace(text, NOTICE, " ")).otherwise(text))
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     out = F.regexp_replace(out, r" v(?=\d)", " version ")
     for other, usual in SPELLINGS.items():

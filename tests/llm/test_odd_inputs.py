@@ -67,3 +67,11 @@ def test_pipeline_keeps_rows_of_any_id(spark, tmp_path):
     assert sorted(kept.collect(), key=str) == sorted(docs.filter("doc_id is null or doc_id < 3").distinct().collect(), key=str)
     kept = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path))
     assert {r.text for r in kept.collect()} == {texts[k] for k in (0, 2, 3, 4)}
+
+
+def test_owner_notices_are_looked_for_where_their_signs_are(spark):
+    # Made-up owners.
+    lines = ["COPYRIGHT (C) 2020 Some One", "(c) Some One", "© Some One", "All Rights Reserved", "Some One, 2020"]
+    forms = spark.createDataFrame([(t,) for t in lines], "text string").select(
+        F.col("text").rlike(licences.NOTICE_SIGN), licences.canonical(F.col("text"))).collect()
+    assert [tuple(r) for r in forms] == [(True, "")] * 4 + [(False, "some one 2020")]
