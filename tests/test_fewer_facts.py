@@ -52,6 +52,15 @@ def test_stub_queries_keep_few_facts(spark):
     assert set(c.stubs.collect()) == set(catalogs.stub_functions(c.nodes, c.source_files).collect())
 
 
+def test_dependency_queries_keep_few_facts(spark):
+    c = workspace(spark, _tables()).scanned
+    facts, files = c.mention_nodes, c.parsed_sources
+    assert {r.kind for r in facts.collect()} == {"Module", "Import", "ImportFrom", "Call", "Attribute"}
+    assert {r.path for r in files.collect()} == {"p/a.py", "p/near.py", "p/done.py", "p/tests/test_a.py"}
+    names = set(imports.dependency_names(facts, files).collect())
+    assert names == set(imports.dependency_names(c.nodes, files).collect())
+
+
 def test_versions_report_raising_functions_alone():
     rows = syntax_facts.raise_facts(STUB)
     assert [r[3] for r in rows].count("Module") == 1
