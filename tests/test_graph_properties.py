@@ -121,6 +121,14 @@ def test_a_long_cycle_is_cut_once(spark, monkeypatch):
     assert len(written) < 100
 
 
+def test_a_component_of_forty_files_takes_few_tables(spark, monkeypatch):
+    n = 40
+    v, e, _, _ = _frames(spark, [(n, {(i, i + 1) for i in range(n - 1)} | {(i + 1, i) for i in range(n - 1)})])
+    written = _tables_written(monkeypatch)
+    assert {r.path for r in graph.cut_files(v, e).collect()} == {f"v{i:02d}" for i in range(n - 1)}
+    assert len(written) < 100
+
+
 def test_levels_of_a_cyclic_graph_are_refused(spark):
     v, e, _, _ = _frames(spark, [(3, {(0, 1), (1, 2), (2, 0), (0, 2), (2, 1), (1, 0)})])
     with pytest.raises(ValueError, match="cycle"):
