@@ -10,6 +10,7 @@ import pytest
 from brute import Model, fqn, imports_of, load, references_of
 
 from conftest import data_dir
+from stubwise.operators import imports
 from stubwise.plans import queries as q
 
 FOLDERS = ["sf0.001", "odd"]
@@ -166,3 +167,10 @@ def test_library_graph_and_test_impact(spark, folder):
     expected = {(repo, path, tp, lib, tid) for repo, path, tp in links for lib, tid in ids[(repo, tp)]}
     got_i = {(r.repo, r.path, r.test_path, r.test_lib_path, r.test_id) for r in q.test_impact(spark, d).collect()}
     assert got_i == expected
+
+
+def test_packages_of_few_files_are_counted_exactly(spark):
+    rows = spark.range(300 * 30).selectExpr("'r' as repo", "concat('p', id % 300) as package", "concat('f', id) as path")
+    found = imports.package_popularity_approx(rows).collect()
+    assert len(found) == 300
+    assert {r.files_estimate for r in found} == {30.0}
