@@ -9,6 +9,7 @@ from tables import tree, write_tables
 
 from stubwise.functions import syntax_facts
 from stubwise.operators import catalogs, imports
+from stubwise.plans import current
 from stubwise.plans.workspace import workspace
 
 STUB = """
@@ -61,6 +62,30 @@ def test_dependency_queries_keep_few_facts(spark):
     assert names == set(imports.dependency_names(c.nodes, files).collect())
 
 
+def test_test_catalogs_keep_definitions_alone(spark):
+    case = ("import unittest\nclass A(unittest.TestCase, Base[int]):\n    def test_b(self):\n        def test_in(): check(self.x)\n"
+            "    async def test_no(self): pass\n    if True:\n        def test_if(self): pass\n    def test_a(self): pass\n"
+            "try:\n    def test_tried(): pass\nexcept Error:\n    class B(TestCase):\n        def test_c(self): pass\n"
+            "else:\n    def test_else(): pass\nfinally:\n    def test_last(): pass\nclass A(TestCase):\n    def test_z(self): pass\n")
+    c = workspace(spark, write_tables(source_entries=tree({
+        "p/tests/test_a.py": case, "p/tests/test_bad.py": "def (", "p/tests/test_none.py": "x = f(y)\n"}))).scanned
+    facts, files = c.definition_nodes, c.test_files
+    assert {r.kind for r in facts.filter("field is null or field <> 'bases'").collect()} == {
+        "Module", "ClassDef", "FunctionDef"}
+    for of in (catalogs.test_functions, catalogs.testcase_classes, catalogs.test_methods, catalogs.test_catalog):
+        rows = sorted(map(str, of(facts, files).collect()))
+        assert rows and rows == sorted(map(str, of(c.nodes, files).collect()))
+
+
+def test_rewritten_files_are_parsed_once(spark, monkeypatch, capsys):
+    used = []
+    edges_of = imports.dependency_edges
+    monkeypatch.setattr(imports, "dependency_edges", lambda nodes, files: used.append(nodes) or edges_of(nodes, files))
+    current.Plan(workspace(spark, _tables()))
+    used[-1].explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
 def test_versions_report_raising_functions_alone():
     rows = syntax_facts.raise_facts(STUB)
     assert [r[3] for r in rows].count("Module") == 1
