@@ -62,6 +62,13 @@ def test_dependency_queries_keep_few_facts(spark):
     assert names == set(imports.dependency_names(c.nodes, files).collect())
 
 
+def test_names_are_read_in_one_pass(spark, capsys):
+    c = workspace(spark, _tables()).scanned
+    imports.dependency_names(c.mention_nodes, c.stub_files).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Union" not in plan
+
+
 def test_test_catalogs_keep_definitions_alone(spark):
     case = ("import unittest\nclass A(unittest.TestCase, Base[int]):\n    def test_b(self):\n        def test_in(): check(self.x)\n"
             "    async def test_no(self): pass\n    if True:\n        def test_if(self): pass\n    def test_a(self): pass\n"
